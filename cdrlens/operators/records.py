@@ -51,8 +51,12 @@ def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
     return df
 
 
-# DuckDB SQL for the typed records over a ``cdr_raw`` view, used to test typed_records.
-TYPED_RECORDS_SQL = r"""
+def typed_records_sql(source: str = "cdr_raw") -> str:
+    """DuckDB SQL for the typed records of a raw-lines relation, used to test typed_records."""
+    return _TYPED_RECORDS_TEMPLATE.replace("__SOURCE__", source)
+
+
+_TYPED_RECORDS_TEMPLATE = r"""
 SELECT delivery, line_no, call_id, caller_num, receiver_num, call_type,
        CASE WHEN regexp_full_match(duration_sec, '-?[0-9]+')
             THEN TRY_CAST(duration_sec AS INTEGER) END AS duration_sec,
@@ -62,8 +66,9 @@ SELECT delivery, line_no, call_id, caller_num, receiver_num, call_type,
        tower_id,
        CASE WHEN regexp_full_match(signal_strength, '-?[0-9]+')
             THEN TRY_CAST(signal_strength AS INTEGER) END AS signal_strength
-FROM cdr_raw
+FROM __SOURCE__
 """
+TYPED_RECORDS_SQL = typed_records_sql("cdr_raw")
 
 # DuckDB SQL for voice_calls.
 VOICE_CALLS_SQL = f"""

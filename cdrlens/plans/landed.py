@@ -9,9 +9,13 @@ folder of their own inside the cluster's shared folder (``spark.checkpoint.dir``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cdrlens.operators import deliveries as dlv
+from cdrlens.operators import quality as q
 from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
+from cdrlens.operators.records import NoRowsError
 from cdrlens.sources import tables
 
 
@@ -52,3 +56,146 @@ def top_towers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five run metrics over every landed record."""
     return rep.run_metrics(_typed(spark, data_dir))
+
+
+# ------------------------------------------------------------------ quality
+
+
+def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per required column: landed CSV headers lacking it."""
+    return q.check_schema(tables.landing_listing(spark, data_dir))
+
+
+def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record column: empty cells over all landed lines."""
+    return q.check_nulls(tables.raw_lines(spark, data_dir))
+
+
+def check_unique_call_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeating an earlier row's call_id."""
+    return q.check_unique_call_id(tables.raw_lines(spark, data_dir))
+
+
+def check_phone_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid caller and receiver numbers."""
+    return q.check_phone_format(tables.raw_lines(spark, data_dir))
+
+
+def check_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call types other than VOICE, SMS and DATA."""
+    return q.check_call_type(tables.raw_lines(spark, data_dir))
+
+
+def check_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Durations that are not whole seconds from 0 to 7200."""
+    return q.check_duration_range(tables.raw_lines(spark, data_dir))
+
+
+def check_signal_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal strengths that are not whole numbers from 1 to 5."""
+    return q.check_signal_range(tables.raw_lines(spark, data_dir))
+
+
+def check_timestamp_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call times that are not ISO 8601 date-times or dates."""
+    return q.check_timestamp_format(tables.raw_lines(spark, data_dir))
+
+
+def check_nonvoice_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMS and DATA records with a non-zero duration."""
+    return q.check_nonvoice_duration(tables.raw_lines(spark, data_dir))
+
+
+def check_tower_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a serving tower."""
+    return q.check_tower_present(tables.raw_lines(spark, data_dir))
+
+
+def check_sequential_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisory: per delivery, records timed earlier than the line before them."""
+    return q.check_sequential_timestamps(tables.raw_lines(spark, data_dir))
+
+
+def quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven default checks over every landed delivery."""
+    return q.quality_results(tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir))
+
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the default suite over every landed delivery."""
+    raw = tables.raw_lines(spark, data_dir)
+    return q.quality_summary(q.quality_results(raw, tables.landing_listing(spark, data_dir)), raw)
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the default suite lets the records through, and which checks failed."""
+    return q.gate_status(quality_results(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and share for every column of the landed lines."""
+    return q.null_profile(tables.raw_lines(spark, data_dir))
+
+
+def failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records breaking row-level checks, with the checks they break."""
+    return q.failed_records(tables.raw_lines(spark, data_dir))
+
+
+def failed_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed records break at least one row-level check."""
+    return q.failed_record_count(tables.raw_lines(spark, data_dir))
+
+
+def duplicate_call_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call ids on more than one landed record, and whether the copies agree."""
+    return q.duplicate_call_ids(tables.raw_lines(spark, data_dir))
+
+
+def billing_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice billing over the records that break no row-level check."""
+    return rep.billing_report(rec.typed_records(q.valid_rows(tables.raw_lines(spark, data_dir))))
+
+
+def per_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven default checks for each landed CSV file on its own."""
+    return q.per_delivery_quality(tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir))
+
+
+def landing_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed CSV header against the required columns."""
+    return q.landing_schema_audit(tables.landing_listing(spark, data_dir))
+
+
+# ------------------------------------------------------------------ newest delivery
+
+
+def _newest_lines(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    path = dlv.newest_delivery_path(tables.landing_listing(spark, data_dir))
+    return path, dlv.delivery_lines(tables.raw_lines(spark, data_dir), path)
+
+
+def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of the newest 'cdr_*.csv' delivery; 'no rows' if it holds none."""
+    path, lines = _newest_lines(spark, data_dir)
+    if lines.isEmpty():
+        raise NoRowsError(f"no rows: newest delivery {path} holds no data line")
+    return rec.typed_records(lines)
+
+
+def latest_delivery_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice billing over the newest delivery only."""
+    return rep.billing_report(latest_delivery(spark, data_dir))
+
+
+def latest_delivery_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tower load and mean signal over the newest delivery only."""
+    return rep.network_health(latest_delivery(spark, data_dir))
+
+
+def cdr_quality_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven default checks over the newest delivery and its own header."""
+    listing = tables.landing_listing(spark, data_dir)
+    path, lines = _newest_lines(spark, data_dir)
+    results = q.quality_results(lines, dlv.delivery_listing(listing, path))
+    return results.select(F.lit(path).alias("file_path"), *results.columns)
