@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrlens.operators import deliveries as dlv
+from cdrlens.operators import events as ev
+from cdrlens.operators import windows as win
 from cdrlens.operators import quality as q
 from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
 from cdrlens.operators.records import NoRowsError
-from cdrlens.sources import tables
+from cdrlens.session import run_dir
+from cdrlens.sources import tables, topic
+from cdrlens.streaming import consumer
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +203,104 @@ def cdr_quality_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     path, lines = _newest_lines(spark, data_dir)
     results = q.quality_results(lines, dlv.delivery_listing(listing, path))
     return results.select(F.lit(path).alias("file_path"), *results.columns)
+
+
+# ------------------------------------------------------------------ events
+
+
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.decode_messages(tables.topic_messages(spark, data_dir))
+
+
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic message as a typed event, partly decoded ones kept."""
+    return ev.decode_events(tables.topic_messages(spark, data_dir))
+
+
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that cannot be decoded or carry no usable event time, with a reason."""
+    return ev.rejected_events(_decoded(spark, data_dir))
+
+
+def replay_deliveries_as_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record as a keyed JSON message for the event topic.
+
+    The messages are published to a message folder of this run (the file form of
+    the topic) and returned with the record they came from.
+    """
+    messages = ev.encode_events(_typed(spark, data_dir))
+    folder = run_dir(spark, "replayed_events")
+    messages.write.parquet(f"{folder}/by_record")
+    written = spark.read.parquet(f"{folder}/by_record")
+    topic.publish_event_files(written, f"{folder}/topic")
+    return written
+
+
+def sliding_billing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice billing per caller in 5-minute windows sliding by 1 minute, nothing dropped."""
+    return win.windowed_billing(_decoded(spark, data_dir))
+
+
+def sliding_network_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tower load and signal in 5-minute windows sliding by 1 minute, nothing dropped."""
+    return win.windowed_network(_decoded(spark, data_dir))
+
+
+def tumbling_billing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice billing per caller in non-overlapping 5-minute windows."""
+    return win.windowed_billing(_decoded(spark, data_dir), slide=None)
+
+
+def tumbling_network_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tower load and signal in non-overlapping 5-minute windows."""
+    return win.windowed_network(_decoded(spark, data_dir), slide=None)
+
+
+def _batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages with the 30-second micro-batch their broker time falls in."""
+    return _decoded(spark, data_dir).withColumn("batch_id", win.trigger_batches())
+
+
+def stream_billing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the real-time billing report appends over the whole topic (sliding windows)."""
+    return win.replay_windows(_batched(spark, data_dir), "billing")
+
+
+def stream_network_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the real-time network report appends over the whole topic (sliding windows)."""
+    return win.replay_windows(_batched(spark, data_dir), "network")
+
+
+def stream_tumbling_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the real-time billing report appends with tumbling windows."""
+    return win.replay_windows(_batched(spark, data_dir), "billing", slide=None)
+
+
+def stream_tumbling_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the real-time network report appends with tumbling windows."""
+    return win.replay_windows(_batched(spark, data_dir), "network", slide=None)
+
+
+def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-window pairs each real-time report drops as late."""
+    batched = _batched(spark, data_dir)
+    return win.late_drops(batched, "billing").unionByName(win.late_drops(batched, "network"))
+
+
+def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead-letter output after the whole topic is read as a stream.
+
+    Runs the dead-letter query on the topic's message files until it has caught up,
+    then returns the committed content of its folder.
+    """
+    folder = run_dir(spark, "dead_letters")
+    # A glob keeps the stream source to the message table's files inside the data folder.
+    messages = topic.read_message_files_stream(spark, f"{data_dir.rstrip('/')}/cdr_messages.parque[t]")
+    query = consumer.append_to_parquet(
+        consumer.dead_letter_stream(messages),
+        f"{folder}/dead_letters",
+        f"{folder}/checkpoint",
+        available_now=True,
+    )
+    consumer.run_until_caught_up({"dead_letters": query})
+    return consumer.committed(spark, f"{folder}/dead_letters")
