@@ -8,6 +8,9 @@ folder of their own inside the cluster's shared folder (``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,10 @@ from cdrlens.operators import quality as q
 from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
 from cdrlens.operators.records import NoRowsError
+from cdrlens.plans import batch_run as batch
+from cdrlens.schema import RECORD_COLUMNS
 from cdrlens.session import run_dir
-from cdrlens.sources import tables, topic
+from cdrlens.sources import landing, reports, tables, topic
 from cdrlens.streaming import consumer
 
 
@@ -304,3 +309,77 @@ def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     consumer.run_until_caught_up({"dead_letters": query})
     return consumer.committed(spark, f"{folder}/dead_letters")
+
+
+# ------------------------------------------------------------------ batch run and outputs
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def _cdr_raw_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/cdr_raw.parquet"
+
+
+def batch_cdr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gated batch run over every landed delivery.
+
+    Validates, appends the quality report, and only with every check passing writes
+    both reports, verifies them and records the run metrics. Returns the run's
+    outcome row; a closed gate gives null metrics and writes no report.
+    """
+    out = run_dir(spark, "batch_run")
+    return batch.run_batch(
+        spark,
+        tables.raw_lines(spark, data_dir),
+        tables.landing_listing(spark, data_dir),
+        out,
+        run_time=_now(),
+        source=_cdr_raw_path(data_dir),
+        raise_on_block=False,
+    )
+
+
+def _write_both_reports(spark: SparkSession, data_dir: str, files: int | None = None) -> tuple[str, str, int]:
+    start_ms = int(time.time() * 1000)
+    folders = batch.RunFolders(run_dir(spark, "reports"))
+    records = _typed(spark, data_dir)
+    reports.write_report(rep.billing_report(records), folders.billing, files)
+    reports.write_report(rep.network_health(records), folders.network, files)
+    return folders.billing, folders.network, start_ms
+
+
+def verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both reports with the gate off, then confirm this run committed them."""
+    billing, network, start_ms = _write_both_reports(spark, data_dir)
+    return batch.verify_outputs(spark, {"billing_report": billing, "network_health": network}, start_ms)
+
+
+def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written billing report read back and sorted again (files promise no order)."""
+    billing, _, _ = _write_both_reports(spark, data_dir)
+    return reports.read_report(spark, billing).orderBy(*rep.billing_order())
+
+
+def compacted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports written with at most four data files each; the billing rows read back."""
+    billing, network, _ = _write_both_reports(spark, data_dir, files=4)
+    for folder in (billing, network):
+        if len(reports.data_files(spark, folder)) > 4:
+            raise batch.OutputCheckError(f"{folder} holds more than 4 data files")
+    return reports.read_report(spark, billing)
+
+
+def quality_report_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append this validation run's results to the quality report history."""
+    folders = batch.RunFolders(run_dir(spark, "quality_log"))
+    results = q.quality_results(tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir))
+    return batch.write_quality_report(spark, results, folders, _now(), _cdr_raw_path(data_dir))
+
+
+def write_cdr_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed record written as a new CSV delivery, read back as text cells."""
+    folder = run_dir(spark, "landing")
+    landing.write_delivery(_typed(spark, data_dir), folder, _now())
+    return landing.read_landing(spark, folder, "cdr_*.csv").select(*RECORD_COLUMNS)
