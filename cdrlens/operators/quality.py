@@ -340,14 +340,18 @@ def quality_results(raw: DataFrame, listing: DataFrame) -> DataFrame:
         *[F.coalesce(F.max(F.array_contains("names", c)), F.lit(False)).alias(f"has_{c}") for c in RECORD_COLUMNS],
         *[_count(~F.array_contains("names", c)).alias(f"miss_{c}") for c in RECORD_COLUMNS],
     )
-    has_cols = [header_summary.select(f"has_{c}").scalar().alias(f"has_{c}") for c in RECORD_COLUMNS]
-    missing = header_summary.select(
-        F.array_compact(F.array(*[F.when(F.col(f"miss_{c}") > 0, F.lit(c)) for c in RECORD_COLUMNS]))
+    header_flags = header_summary.select(
+        F.struct(
+            *[F.col(f"has_{c}") for c in RECORD_COLUMNS],
+            F.array_compact(
+                F.array(*[F.when(F.col(f"miss_{c}") > 0, F.lit(c)) for c in RECORD_COLUMNS])
+            ).alias("schema_missing"),
+        )
     ).scalar()
-    counts = raw.agg(*_suite_counts()).select("*", *has_cols, missing.alias("schema_missing"))
-    has = {c: F.col(f"has_{c}") for c in RECORD_COLUMNS}
+    counts = raw.agg(*_suite_counts()).select("*", header_flags.alias("hdr"))
+    has = {c: F.col("hdr")[f"has_{c}"] for c in RECORD_COLUMNS}
     return counts.select(
-        F.inline(_suite_rows(has, F.col("schema_missing"), null_only_present=False))
+        F.inline(_suite_rows(has, F.col("hdr")["schema_missing"], null_only_present=False))
     )
 
 
