@@ -299,8 +299,7 @@ def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     then returns the committed content of its folder.
     """
     folder = run_dir(spark, "dead_letters")
-    # A glob keeps the stream source to the message table's files inside the data folder.
-    messages = topic.read_message_files_stream(spark, f"{data_dir.rstrip('/')}/cdr_messages.parque[t]")
+    messages = topic.read_message_files_stream(spark, _message_files(data_dir))
     query = consumer.append_to_parquet(
         consumer.dead_letter_stream(messages),
         f"{folder}/dead_letters",
@@ -383,3 +382,36 @@ def write_cdr_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "landing")
     landing.write_delivery(_typed(spark, data_dir), folder, _now())
     return landing.read_landing(spark, folder, "cdr_*.csv").select(*RECORD_COLUMNS)
+
+
+# ------------------------------------------------------------------ streaming consumer
+
+
+def _message_files(data_dir: str) -> str:
+    # A glob keeps the stream source to the message table's files inside the data folder.
+    return f"{data_dir.rstrip('/')}/cdr_messages.parque[t]"
+
+
+def stream_cdr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer's billing, network and dead-letter queries side by side over the
+    whole topic until caught up; one row per output with the rows it committed."""
+    root = run_dir(spark, "stream_reports")
+    messages = topic.read_message_files_stream(spark, _message_files(data_dir))
+    queries = consumer.start_reports(messages, root, dead_letters=True, available_now=True)
+    consumer.run_until_caught_up(queries)
+    outputs = consumer.StreamOutputs(root)
+    counts = [
+        consumer.committed(spark, outputs.folder(name)).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("output"), F.col("rows").cast("long")
+        )
+        for name in ("billing_realtime", "network_realtime", "dead_letters")
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def stream_event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print a few decoded events to the console, untruncated, and return them."""
+    messages = topic.read_message_files_stream(spark, _message_files(data_dir))
+    query = consumer.preview(ev.decode_messages(messages), available_now=True)
+    query.awaitTermination()
+    return ev.decode_events(tables.topic_messages(spark, data_dir)).limit(consumer.PREVIEW_ROWS)

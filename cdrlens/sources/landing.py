@@ -101,6 +101,21 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return joined.select("delivery", "file", line_no.cast("long").alias("line_no"), "text")
 
 
+def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The first line of every file (and part file): ``file``, ``text``.
+
+    Only the splits that start a file take part, and one row per file leaves the
+    aggregation.
+    """
+    scan = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("text"),
+    )
+    return scan.where(F.col("block") == 0).groupBy("file").agg(F.min_by("text", "pos").alias("text"))
+
+
 def _match(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     fs, root = _hadoop_fs(spark, folder.rstrip("/") + "/" + pattern)
     statuses = fs.globStatus(root)
@@ -117,9 +132,7 @@ def read_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     if not paths:
         raise NoInputError(f"no input: nothing matches {pattern} in {folder}")
     lines = numbered_lines(spark, paths)
-    headers = lines.where(F.col("line_no") == 0).select(
-        "file", F.split(F.col("text"), ",", -1).alias("names")
-    )
+    headers = first_lines(spark, paths).select("file", F.split(F.col("text"), ",", -1).alias("names"))
     width = headers.agg(F.max(F.size("names"))).first()[0] or len(RECORD_COLUMNS)
     width = max(width, len(RECORD_COLUMNS))
     cell_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
@@ -142,8 +155,8 @@ def _cell(cells: F.Column, name: str) -> F.Column:
 def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivery or other file in ``folder``: path, time, size and first line.
 
-    The header comes from the same line numbering as the records; a zero-byte file
-    has a null header.
+    The header is the first line of the delivery's first file; a zero-byte file has
+    a null header.
     """
     files = list_files(spark, folder)
     schema = "file string, mtime long, size long"
@@ -153,9 +166,7 @@ def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
     sized = [p for p, _, n in files if n > 0]
     if sized:
-        firsts = numbered_lines(spark, sized).where(F.col("line_no") == 0).select(
-            F.col("file").alias("first_file"), F.col("text").alias("header")
-        )
+        firsts = first_lines(spark, sized).select(F.col("file").alias("first_file"), F.col("text").alias("header"))
         per_delivery = per_delivery.join(firsts, "first_file", "left")
     else:
         per_delivery = per_delivery.withColumn("header", F.lit(None).cast("string"))
@@ -167,6 +178,23 @@ def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def land_lines(raw: DataFrame, path: str) -> DataFrame:
+    """Write parsed raw lines once as a Parquet table and read it back.
+
+    Later steps (checks, gate, reports, metrics) each scan the table instead of
+    re-reading and re-numbering the CSV text, and a lost executor recomputes from
+    the table rather than from the text.
+    """
+    raw.write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def land_listing(listing: DataFrame, path: str) -> DataFrame:
+    """Write the landing listing once as a Parquet table and read it back."""
+    listing.write.mode("overwrite").parquet(path)
+    return listing.sparkSession.read.parquet(path)
+
+
 def require_data_lines(raw: DataFrame) -> DataFrame:
     """Fail with 'no rows' when the matched files hold no data line."""
     if raw.isEmpty():

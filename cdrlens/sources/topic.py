@@ -98,15 +98,21 @@ def publish_events(messages: DataFrame, brokers: str, topic: str = TOPIC) -> Non
 def publish_event_files(messages: DataFrame, path: str, topic: str = TOPIC) -> None:
     """Append ``key``/``value`` messages to a message folder that the file stream reads.
 
-    Partition and offset are assigned as a broker would: the partition from the key,
-    offsets in publication order within a partition.
+    The partition comes from the key, as a broker would pick it. Offsets are unique
+    and start after the greatest offset already in the folder.
     """
+    spark = messages.sparkSession
+    try:
+        base = spark.read.parquet(path).agg(F.max("kafka_offset")).first()[0]
+    except Exception:
+        base = None
+    start = 0 if base is None else base + 1
     stamped = messages.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.pmod(F.hash("key"), F.lit(10)).cast("int").alias("kafka_partition"),
-        F.monotonically_increasing_id().alias("kafka_offset"),
+        (F.monotonically_increasing_id() + F.lit(start)).alias("kafka_offset"),
         F.current_timestamp().alias("broker_time"),
     )
     stamped.write.mode("append").parquet(path)

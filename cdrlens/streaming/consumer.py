@@ -86,17 +86,17 @@ def append_to_parquet(
     return _trigger(writer, every, available_now).start()
 
 
-def preview(decoded: DataFrame, rows: int = PREVIEW_ROWS, every: str = PREVIEW_TRIGGER) -> StreamingQuery:
-    """Show a few decoded events on the console, untruncated, every ``every``."""
+def preview(
+    decoded: DataFrame, rows: int = PREVIEW_ROWS, every: str = PREVIEW_TRIGGER, available_now: bool = False
+) -> StreamingQuery:
+    """Show a few decoded events on the console, untruncated, every ``every``.
+
+    The console sink keeps no checkpoint; a restart starts from the source's default.
+    """
     events = decoded.select(*EVENT_FIELDS, TIME)
-    return (
-        events.writeStream.outputMode("append")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .trigger(processingTime=every)
-        .start()
-    )
+    writer = events.writeStream.outputMode("append").format("console")
+    writer = writer.option("truncate", "false").option("numRows", str(rows))
+    return _trigger(writer, every, available_now).start()
 
 
 @dataclass
