@@ -131,23 +131,27 @@ def run_metrics(records: DataFrame) -> DataFrame:
     )
 
 
-def metrics_from_reports(records: DataFrame, billing: DataFrame, network: DataFrame) -> DataFrame:
-    """The same five metrics from written reports, as the batch run reads them back.
+def record_count(records: DataFrame) -> DataFrame:
+    """One row, one column: the number of records."""
+    return records.agg(F.count(F.lit(1)).cast("long").alias("n"))
 
-    Each report is a small aggregate; the two one-row summaries are attached as
-    scalar subqueries, so no join is planned.
+
+def metrics_from_reports(count: DataFrame, billing: DataFrame, network: DataFrame) -> DataFrame:
+    """The five run metrics from the record count and the written reports, as the
+    batch run reads them back.
+
+    Each input is small; the summaries are attached as scalar subqueries, so no
+    join is planned.
     """
-    billing_summary = billing.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_talk_seconds").alias("s")
-    )
+    billing_summary = billing.agg(F.count(F.lit(1)).alias("n"), F.sum("total_talk_seconds").alias("s"))
     network_summary = network.agg(F.count(F.lit(1)).alias("n"), F.avg("traffic_load").alias("a"))
-    return records.agg(F.count(F.lit(1)).cast("long").alias("total_records_processed")).select(
-        "total_records_processed",
+    return count.select(
+        F.col(count.columns[0]).cast("long").alias("total_records_processed"),
         billing_summary.select(F.col("n").cast("long")).scalar().alias("unique_customers"),
         network_summary.select(F.col("n").cast("long")).scalar().alias("active_towers"),
-        F.coalesce(
-            billable_minutes(billing_summary.select("s").scalar()), F.lit(0.0)
-        ).alias("total_billable_minutes"),
+        F.coalesce(billable_minutes(billing_summary.select("s").scalar()), F.lit(0.0)).alias(
+            "total_billable_minutes"
+        ),
         network_summary.select(F.col("a").cast("double")).scalar().alias("avg_traffic_per_tower"),
     )
 
@@ -196,3 +200,43 @@ SELECT (SELECT count(*) FROM typed)::BIGINT AS total_records_processed,
        coalesce((SELECT CAST(sum(s) AS DOUBLE) FROM billing) / 60, 0.0) AS total_billable_minutes,
        (SELECT avg(traffic_load)::DOUBLE FROM network) AS avg_traffic_per_tower
 """
+
+
+def combined_totals(records: DataFrame) -> DataFrame:
+    """The billing and network reports from one pass over the records.
+
+    One aggregation with two grouping sets (caller, tower) replaces two scans of
+    the input: each record is expanded twice before the partial aggregate, and
+    the shuffle carries only per-task partial rows. The billing side keeps callers
+    with at least one voice record. The caller should persist the combined
+    aggregate (its size is callers plus towers) when writing both reports.
+    """
+    is_voice = F.col("call_type") == VOICE
+    combined = records.groupingSets([["caller_num"], ["tower_id"]], "caller_num", "tower_id").agg(
+        F.grouping_id().alias("_set"),
+        F.max(is_voice.cast("int")).alias("_has_voice"),
+        F.sum(F.when(is_voice, F.col("duration_sec"))).alias("total_talk_seconds"),
+        F.count(F.when(is_voice, F.col("call_id"))).alias("total_calls"),
+        F.count("call_id").alias("traffic_load"),
+        F.avg("signal_strength").alias("avg_signal_quality"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return combined
+
+
+def combined_record_count(combined: DataFrame) -> DataFrame:
+    """The number of records, from the tower side of :func:`combined_totals`."""
+    return combined.where(F.col("_set") == 2).agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n"))
+
+
+def split_reports(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Billing and network reports, sorted, from :func:`combined_totals`."""
+    # grouping_id is 1 for the caller set (tower not grouped) and 2 for the tower set.
+    billing = combined.where((F.col("_set") == 1) & (F.col("_has_voice") == 1)).select(
+        "caller_num",
+        "total_talk_seconds",
+        "total_calls",
+        billable_minutes().alias("billable_minutes"),
+    )
+    network = combined.where(F.col("_set") == 2).select("tower_id", "traffic_load", "avg_signal_quality")
+    return billing.orderBy(*billing_order()), network.orderBy(*network_order())

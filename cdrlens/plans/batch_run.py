@@ -14,6 +14,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -209,13 +210,22 @@ def run_batch(
             raise q.QualityGateError("quality gate closed; failed checks: " + ", ".join(failed))
         return spark.createDataFrame([(False, failed, None, None, None, None, None)], OUTCOME_SCHEMA)
 
-    records = typed_records(raw)
-    write_report(rep.billing_report(records), folders.billing)
-    write_report(rep.network_health(records), folders.network)
+    # Both reports and the record count come from one pass over the records; the
+    # combined aggregate (callers plus towers) is kept while both reports are written.
+    combined = rep.combined_totals(typed_records(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        billing, network = rep.split_reports(combined)
+        write_report(billing, folders.billing)
+        write_report(network, folders.network)
+        count = rep.combined_record_count(combined).first()[0]
+    finally:
+        combined.unpersist()
     verify_outputs(spark, {"billing_report": folders.billing, "network_health": folders.network}, run_start_ms)
 
     metrics = rep.metrics_from_reports(
-        records, read_report(spark, folders.billing), read_report(spark, folders.network)
+        spark.createDataFrame([(count,)], "n long"),
+        read_report(spark, folders.billing),
+        read_report(spark, folders.network),
     ).first()
     outcome = spark.createDataFrame([(True, [], *metrics)], OUTCOME_SCHEMA)
     outcome.select(F.lit(run_time).cast("timestamp").alias("run_time"), "*").write.mode("append").parquet(

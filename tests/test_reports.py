@@ -46,8 +46,12 @@ def test_top_n_and_metrics(spark):
 def test_metrics_from_reports_agree(spark):
     records = typed_records(raw_frame(spark, BOUNDARY_ROWS))
     direct = rep.run_metrics(records).first()
-    via = rep.metrics_from_reports(records, rep.billing_report(records), rep.network_health(records)).first()
+    via = rep.metrics_from_reports(rep.record_count(records), rep.billing_report(records), rep.network_health(records)).first()
     assert tuple(direct) == tuple(via)
+    billing, network = rep.split_reports(rep.combined_totals(records))
+    assert [tuple(r) for r in billing.collect()] == [tuple(r) for r in rep.billing_report(records).collect()]
+    assert [tuple(r) for r in network.collect()] == [tuple(r) for r in rep.network_health(records).collect()]
+    assert rep.combined_record_count(rep.combined_totals(records)).first()[0] == 8
 
 
 def test_tower_loads_sum_to_ids(spark, data_root):
