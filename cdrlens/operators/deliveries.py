@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdrlens.operators.records import NoInputError, typed_records_sql
-from cdrlens.schema import DELIVERY_NAME_PATTERN
+from cdrlens.schema import DELIVERY_NAME_PATTERN, RECORD_COLUMNS
 
 
 def file_name(path: str = "file_path"):
@@ -67,3 +67,72 @@ SELECT tower_id, count(call_id) AS traffic_load, avg(signal_strength)::DOUBLE AS
 FROM typed GROUP BY tower_id
 ORDER BY traffic_load DESC, tower_id ASC NULLS LAST
 """
+
+
+def delivery_time(path: str = "delivery"):
+    """The delivery time written in a delivery's name ('..._yyyyMMdd_HHmmss.csv'), else null."""
+    stamp = F.regexp_extract(F.col(path), r"_([0-9]{8}_[0-9]{6})\.csv$", 1)
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss"))
+
+
+def late_records_by_delivery(records: DataFrame, lateness_hours: int = 24) -> DataFrame:
+    """Per delivery named with its time: records, timed records, records timed more than
+    ``lateness_hours`` before the delivery, records timed after it, and the largest lag.
+
+    One grouped pass; partial aggregation keeps a large delivery to one row per task.
+    """
+    delivered = delivery_time()
+    lag_seconds = F.unix_seconds(delivered) - F.unix_seconds(F.col("timestamp"))
+    return (
+        records.where(delivered.isNotNull())
+        .groupBy("delivery")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("records"),
+            F.count("timestamp").cast("long").alias("timed"),
+            F.count_if(lag_seconds > lateness_hours * 3600).cast("long").alias("late"),
+            F.count_if(lag_seconds < 0).cast("long").alias("after_delivery"),
+            (F.max(lag_seconds) / 3600.0).cast("double").alias("max_lag_hours"),
+        )
+    )
+
+
+def resent_lines(raw: DataFrame) -> DataFrame:
+    """Lines of resend files ('resend_*') and how many lines of other deliveries carry
+    exactly the same eight cells (nulls equal), with the first such delivery by name.
+
+    The resend lines are joined to the other deliveries on the whole record; adaptive
+    execution broadcasts the resend side when it is small and splits skewed keys.
+    """
+    record = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
+    is_resend = file_name("delivery").startswith("resend_")
+    resend = raw.where(is_resend).select("delivery", "line_no", record.alias("_record"))
+    others = raw.where(~is_resend).select(F.col("delivery").alias("_copy_in"), record.alias("_copy"))
+    matched = resend.join(others, resend["_record"].eqNullSafe(others["_copy"]), "left")
+    return matched.groupBy("delivery", "line_no").agg(
+        F.count("_copy_in").cast("long").alias("copies"), F.min("_copy_in").alias("first_copy_in")
+    )
+
+
+LATE_RECORDS_BY_DELIVERY_SQL = r"""
+WITH typed AS (__TYPED__),
+d AS (
+  SELECT *, TRY_STRPTIME(regexp_extract(delivery, '_([0-9]{8}_[0-9]{6})\.csv$', 1), '%Y%m%d_%H%M%S') AS delivered
+  FROM typed)
+SELECT delivery, count(*)::BIGINT AS records, count("timestamp")::BIGINT AS timed,
+       (count(*) FILTER (WHERE epoch(delivered) - epoch("timestamp") > 86400))::BIGINT AS late,
+       (count(*) FILTER (WHERE epoch(delivered) - epoch("timestamp") < 0))::BIGINT AS after_delivery,
+       (max(epoch(delivered) - epoch("timestamp")) / 3600.0)::DOUBLE AS max_lag_hours
+FROM d WHERE delivered IS NOT NULL
+GROUP BY delivery
+""".replace("__TYPED__", typed_records_sql("cdr_raw"))
+
+RESENT_LINES_SQL = r"""
+WITH r AS (SELECT * FROM cdr_raw WHERE starts_with(regexp_extract(delivery, '[^/]*$'), 'resend_')),
+o AS (SELECT * FROM cdr_raw WHERE NOT starts_with(regexp_extract(delivery, '[^/]*$'), 'resend_'))
+SELECT r.delivery, r.line_no, count(o.delivery)::BIGINT AS copies, min(o.delivery) AS first_copy_in
+FROM r LEFT JOIN o ON r.call_id IS NOT DISTINCT FROM o.call_id AND r.caller_num IS NOT DISTINCT FROM o.caller_num
+  AND r.receiver_num IS NOT DISTINCT FROM o.receiver_num AND r.call_type IS NOT DISTINCT FROM o.call_type
+  AND r.duration_sec IS NOT DISTINCT FROM o.duration_sec AND r."timestamp" IS NOT DISTINCT FROM o."timestamp"
+  AND r.tower_id IS NOT DISTINCT FROM o.tower_id AND r.signal_strength IS NOT DISTINCT FROM o.signal_strength
+GROUP BY r.delivery, r.line_no
+"""

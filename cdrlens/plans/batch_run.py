@@ -138,7 +138,7 @@ def write_quality_report(
     appended.write.mode("append").parquet(folders.quality_history)
     stamp = run_time.strftime("%Y%m%d_%H%M%S")
     text = text_report([r.asDict() for r in rows], run_time, source)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(
         f"{folders.quality_text}/validation_report_{stamp}"
     )
     return spark.createDataFrame(rows, HISTORY_SCHEMA)

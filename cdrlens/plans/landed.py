@@ -176,6 +176,16 @@ def landing_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.landing_schema_audit(tables.landing_listing(spark, data_dir))
 
 
+def late_records_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: records timed more than a day before the delivery, and the largest lag."""
+    return dlv.late_records_by_delivery(_typed(spark, data_dir))
+
+
+def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of resend files and how often other deliveries already carry them."""
+    return dlv.resent_lines(tables.raw_lines(spark, data_dir))
+
+
 # ------------------------------------------------------------------ newest delivery
 
 

@@ -9,6 +9,7 @@ reported rows and the counted rows are the same.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def scheduled_run(
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     records = fresh if fresh is not None else generate_cdr(spark, rows, now=run_time, seed=seed)
     landing.write_delivery(records, landing_dir, run_time)
-    staging = f"{out_root.rstrip('/')}/landed"
+    staging = f"{out_root.rstrip('/')}/landed/{uuid.uuid4().hex}"
     listing = landing.land_listing(landing.read_landing_listing(spark, landing_dir), f"{staging}/landing_files")
     newest = newest_delivery_path(listing)
     name = newest.rstrip("/").rsplit("/", 1)[-1]

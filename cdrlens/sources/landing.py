@@ -179,19 +179,19 @@ def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_lines(raw: DataFrame, path: str) -> DataFrame:
-    """Write parsed raw lines once as a Parquet table and read it back.
+    """Write parsed raw lines once as a Parquet table at a new ``path`` and read it back.
 
     Later steps (checks, gate, reports, metrics) each scan the table instead of
     re-reading and re-numbering the CSV text, and a lost executor recomputes from
     the table rather than from the text.
     """
-    raw.write.mode("overwrite").parquet(path)
+    raw.write.mode("errorifexists").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 
 def land_listing(listing: DataFrame, path: str) -> DataFrame:
     """Write the landing listing once as a Parquet table and read it back."""
-    listing.write.mode("overwrite").parquet(path)
+    listing.write.mode("errorifexists").parquet(path)
     return listing.sparkSession.read.parquet(path)
 
 

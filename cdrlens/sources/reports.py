@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_report(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace the report folder with ``df`` as Parquet.
+    """Replace the report folder with ``df`` as Parquet (a report is replaced whole on
+    every run; it is the only folder a job overwrites).
 
     ``files`` caps the number of data files. The report is an aggregate, far smaller
     than its input, so merging its final partitions costs little; without a cap the
