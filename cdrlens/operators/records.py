@@ -45,7 +45,7 @@ def voice_calls(records: DataFrame) -> DataFrame:
 
 
 def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
-    """Fail before any write when the input has no rows."""
+    """Fail before any write when the input has no rows (reads at most one row)."""
     if df.isEmpty():
         raise NoRowsError(f"no rows: {what} holds no data line")
     return df

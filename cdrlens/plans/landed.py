@@ -20,7 +20,7 @@ from cdrlens.operators import windows as win
 from cdrlens.operators import quality as q
 from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
-from cdrlens.operators.records import NoRowsError
+from cdrlens.operators.records import NoInputError, NoRowsError
 from cdrlens.plans import batch_run as batch
 from cdrlens.schema import RECORD_COLUMNS
 from cdrlens.session import run_dir
@@ -34,7 +34,13 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_cdr_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed data line as a typed record; fails on no input or no rows."""
-    return _typed(spark, data_dir)
+    try:
+        raw = tables.raw_lines(spark, data_dir)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e):
+            raise NoInputError(f"no input: no landed lines in {data_dir}") from e
+        raise
+    return rec.typed_records(rec.require_rows(raw, "the landed deliveries"))
 
 
 def voice_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,10 +219,15 @@ def latest_delivery_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdr_quality_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven default checks over the newest delivery and its own header."""
+    """The seven default checks over the newest delivery and its own header.
+
+    The results are also appended to a quality report history and written as a
+    text report named by the run time, pass or fail.
+    """
     listing = tables.landing_listing(spark, data_dir)
     path, lines = _newest_lines(spark, data_dir)
     results = q.quality_results(lines, dlv.delivery_listing(listing, path))
+    batch.write_quality_report(spark, results, batch.RunFolders(run_dir(spark, "validation")), _now(), path)
     return results.select(F.lit(path).alias("file_path"), *results.columns)
 
 
