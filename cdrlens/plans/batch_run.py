@@ -232,3 +232,34 @@ def run_batch(
         folders.metrics_history
     )
     return outcome
+
+
+# ---------------------------------------------------------------- DuckDB SQL
+# What the written outputs hold, over ``cdr_raw`` and ``landing_files`` views.
+
+_GATE, _BILLING, _NETWORK, _METRICS = (
+    q.QUALITY_GATE_SQL,
+    rep.BILLING_REPORT_SQL,
+    rep.NETWORK_HEALTH_SQL,
+    rep.RUN_METRICS_SQL,
+)
+
+BATCH_RUN_OUTCOME_SQL = f"""
+WITH gate AS ({_GATE}), metrics AS ({_METRICS})
+SELECT gate_open, failed_checks,
+       CASE WHEN gate_open THEN total_records_processed END AS total_records_processed,
+       CASE WHEN gate_open THEN unique_customers END AS unique_customers,
+       CASE WHEN gate_open THEN active_towers END AS active_towers,
+       CASE WHEN gate_open THEN total_billable_minutes END AS total_billable_minutes,
+       CASE WHEN gate_open THEN avg_traffic_per_tower END AS avg_traffic_per_tower
+FROM gate, metrics
+"""
+
+VERIFIED_OUTPUTS_SQL = f"""
+SELECT 'billing_report' AS report, true AS committed, true AS schema_ok, (SELECT count(*) FROM ({_BILLING}))::BIGINT AS row_count
+UNION ALL
+SELECT 'network_health', true, true, (SELECT count(*) FROM ({_NETWORK}))::BIGINT
+"""
+
+BILLING_READ_BACK_SQL = _BILLING
+BILLING_COMPACTED_SQL = f"SELECT * FROM ({_BILLING}) unordered"

@@ -235,3 +235,13 @@ def write_delivery(records: DataFrame, folder: str, run_time: dt.datetime) -> st
         .csv(path)
     )
     return path
+
+
+def delivery_text_sql(typed_sql: str) -> str:
+    """DuckDB SQL for the CSV cells of the typed records given by ``typed_sql``."""
+    return f"""
+SELECT call_id, caller_num, receiver_num, call_type, CAST(duration_sec AS VARCHAR) AS duration_sec,
+       strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp", tower_id,
+       CAST(signal_strength AS VARCHAR) AS signal_strength
+FROM ({typed_sql}) typed
+"""

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from cdrlens.operators import deliveries, events, quality, records, reports, windows
-from cdrlens.plans import landed
+from cdrlens.plans import batch_run, landed
+from cdrlens.sources import landing
 
 CASES = {
     "read_cdr_deliveries": (landed.read_cdr_deliveries, records.TYPED_RECORDS_SQL),
@@ -59,6 +60,11 @@ CASES = {
     "stream_tumbling_billing": (landed.stream_tumbling_billing, windows.STREAM_TUMBLING_BILLING_SQL),
     "stream_tumbling_network": (landed.stream_tumbling_network, windows.STREAM_TUMBLING_NETWORK_SQL),
     "stream_late_drops": (landed.stream_late_drops, windows.STREAM_LATE_DROPS_SQL),
+    "batch_cdr_reports": (landed.batch_cdr_reports, batch_run.BATCH_RUN_OUTCOME_SQL),
+    "verify_outputs": (landed.verify_outputs, batch_run.VERIFIED_OUTPUTS_SQL),
+    "report_readback": (landed.report_readback, batch_run.BILLING_READ_BACK_SQL),
+    "compacted_reports": (landed.compacted_reports, batch_run.BILLING_COMPACTED_SQL),
+    "write_cdr_delivery": (landed.write_cdr_delivery, landing.delivery_text_sql(records.TYPED_RECORDS_SQL)),
 }
 
 TABLES = ["cdr_raw", "landing_files", "cdr_messages"]
