@@ -79,6 +79,7 @@ def generate(args) -> int:
 
 def stream(args) -> int:
     spark = build_session("cdrlens-stream")
+    consumer.configure_state(spark, rocksdb=not args.in_memory_state, partitions=args.state_partitions)
     if args.brokers:
         messages = topic.read_topic_stream(spark, args.brokers, args.topic, args.starting_offsets)
     else:
@@ -143,6 +144,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--slide", default="1 minute", help="empty for tumbling windows")
     p.add_argument("--dead-letters", action="store_true")
     p.add_argument("--preview", action="store_true")
+    p.add_argument("--state-partitions", type=int, default=None, help="fixed at the first start")
+    p.add_argument("--in-memory-state", action="store_true", help="use the heap state store instead of RocksDB")
     p.set_defaults(run=stream)
 
     p = jobs.add_parser("produce", help="publish synthetic events")

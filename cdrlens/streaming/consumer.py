@@ -38,6 +38,22 @@ from cdrlens.schema import (
 )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_state(spark: SparkSession, rocksdb: bool = True, partitions: int | None = None) -> None:
+    """Set the state store and the number of state partitions before a report first starts.
+
+    Both are pinned in the checkpoint at the first start. RocksDB keeps window state
+    off the JVM heap, so a key space of millions of callers (about fifteen open
+    windows each under the default watermark) does not pressure executor memory.
+    """
+    if rocksdb:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+
+
 def stream_billing(
     decoded: DataFrame, size: str = WINDOW_SIZE, slide: str | None = WINDOW_SLIDE, delay: str = WATERMARK_DELAY
 ) -> DataFrame:

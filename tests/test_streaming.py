@@ -61,6 +61,23 @@ def test_watermark_late_data_and_restart(spark, scratch):
     assert drops.dropped_pairs == 8
 
 
+def test_rocksdb_state_gives_the_same_windows(spark, scratch):
+    folder = os.path.join(scratch, "messages")
+    rows = [_message(i, clock) for i, clock in enumerate(["10:00:00", "10:02:30", "10:13:00", "10:40:00"])]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(folder)
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        consumer.configure_state(spark, rocksdb=True)
+        out = os.path.join(scratch, "out")
+        messages = topic.read_message_files_stream(spark, folder)
+        consumer.run_until_caught_up(consumer.start_reports(messages, out, available_now=True))
+        got = {(r.window_start.strftime("%H:%M"), r.traffic_load) for r in
+               consumer.committed(spark, os.path.join(out, "network_realtime")).collect()}
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    assert ("09:58", 2) in got and ("10:13", 1) in got
+
+
 def test_dead_letters_leave_reports(spark, scratch):
     folder = os.path.join(scratch, "messages")
     rows = [_message(0, "10:00:00", "VOICE"), (b"T", b"{bad", "cdr-events", 0, 1, dt.datetime(2026, 1, 28, 12)),
