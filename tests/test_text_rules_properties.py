@@ -5,7 +5,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cdrlens.functions import integer_text, timestamp_text, valid_phone, whole_in_range
 
