@@ -91,3 +91,18 @@ def test_dead_letters_leave_reports(spark, scratch):
     dead = consumer.committed(spark, os.path.join(out, "dead_letters"))
     assert sorted((r.kafka_offset, r.reason) for r in dead.collect()) == [(1, "malformed"), (2, "malformed")]
     assert dead.where(F.col("raw_value") == "{bad").count() == 1
+
+
+def test_first_failure_stops_the_other_queries(spark):
+    import pytest
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", "5").load()
+    healthy = ticks.writeStream.format("noop").trigger(processingTime="1 second").start()
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    failing = ticks.writeStream.foreachBatch(fail).trigger(processingTime="1 second").start()
+    with pytest.raises(Exception):
+        consumer.await_all(spark, {"healthy": healthy, "failing": failing})
+    assert not healthy.isActive and not failing.isActive
