@@ -52,11 +52,11 @@ def batch(args) -> int:
 
 def validate(args) -> int:
     spark = build_session("cdrlens-validate")
-    listing = landing.read_landing_listing(spark, args.landing)
-    newest = newest_delivery_path(listing)
+    newest = newest_delivery_path(landing.file_listing(spark, args.landing))
+    listing = landing.read_landing_listing(spark, args.landing, only=newest)
     raw = landing.read_landing(spark, args.landing, newest.rstrip("/").rsplit("/", 1)[-1])
     landing.require_data_lines(raw)
-    results = quality_results(raw, listing.where(listing.file_path == newest))
+    results = quality_results(raw, listing)
     rows = write_quality_report(spark, results, RunFolders(args.reports), _now(), newest).collect()
     for r in rows:
         print(f"{r.status}: {r.check_name} - {r.message}")

@@ -3,7 +3,8 @@
 Every six hours the run lands a new delivery (synthetic records by default, or
 records handed in), picks the newest 'cdr_*.csv' delivery of the landing folder,
 and runs the gated batch over that delivery alone, so the validated rows, the
-reported rows and the counted rows are the same.
+reported rows and the counted rows are the same. Only the newest delivery's files
+are read; the rest of the folder is listed from file-system metadata.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cdrlens.operators.deliveries import newest_delivery_path
 from cdrlens.plans.batch_run import run_batch
@@ -37,14 +37,16 @@ def scheduled_run(
     records = fresh if fresh is not None else generate_cdr(spark, rows, now=run_time, seed=seed)
     landing.write_delivery(records, landing_dir, run_time)
     staging = f"{out_root.rstrip('/')}/landed/{uuid.uuid4().hex}"
-    listing = landing.land_listing(landing.read_landing_listing(spark, landing_dir), f"{staging}/landing_files")
-    newest = newest_delivery_path(listing)
+    newest = newest_delivery_path(landing.file_listing(spark, landing_dir))
+    listing = landing.land_listing(
+        landing.read_landing_listing(spark, landing_dir, only=newest), f"{staging}/landing_files"
+    )
     name = newest.rstrip("/").rsplit("/", 1)[-1]
     raw = landing.land_lines(landing.read_landing(spark, landing_dir, name), f"{staging}/cdr_raw")
     return run_batch(
         spark,
         raw,
-        listing.where(F.col("file_path") == F.lit(newest)),
+        listing,
         out_root,
         run_time=run_time,
         source=newest,

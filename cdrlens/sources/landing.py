@@ -152,32 +152,45 @@ def _cell(cells: F.Column, name: str) -> F.Column:
     return F.when(position > 0, F.try_element_at(cells, position))
 
 
-def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivery or other file in ``folder``: path, time, size and first line.
+def file_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivery or other file in ``folder``: path, modification time, size.
 
-    The header is the first line of the delivery's first file; a zero-byte file has
-    a null header.
+    File-system metadata only; a delivery folder counts once, with its newest part's
+    time and the sum of its parts' sizes.
     """
     files = list_files(spark, folder)
-    schema = "file string, mtime long, size long"
-    listing = spark.createDataFrame(files, schema).withColumn("delivery", _delivery_of(F.col("file")))
-    per_delivery = listing.groupBy("delivery").agg(
+    listing = spark.createDataFrame(files, "file string, mtime long, size long")
+    per_delivery = listing.withColumn("delivery", _delivery_of(F.col("file"))).groupBy("delivery").agg(
         F.max("mtime").alias("mtime"), F.sum("size").alias("size"), F.min("file").alias("first_file")
     )
-    sized = [p for p, _, n in files if n > 0]
-    if sized:
-        firsts = first_lines(spark, sized).select(F.col("file").alias("first_file"), F.col("text").alias("header"))
-        per_delivery = per_delivery.join(firsts, "first_file", "left")
-    else:
-        per_delivery = per_delivery.withColumn("header", F.lit(None).cast("string"))
     return per_delivery.select(
         F.col("delivery").alias("file_path"),
         F.timestamp_millis("mtime").alias("modified_at"),
         F.col("size").cast("long").alias("size_bytes"),
-        "header",
+        F.col("first_file"),
+        F.col("size").cast("long").alias("_size"),
     )
 
 
+def read_landing_listing(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
+    """The landing listing: path, time, size and first line of each delivery or file.
+
+    The header is the first line of the delivery's first file; a zero-byte file has
+    a null header. With ``only``, just that delivery is listed and just its first
+    line is read.
+    """
+    meta = file_listing(spark, folder)
+    if only is not None:
+        meta = meta.where(F.col("file_path") == F.lit(only))
+    firsts = [r["first_file"] for r in meta.where(F.col("_size") > 0).select("first_file").collect()]
+    if firsts:
+        heads = first_lines(spark, firsts).select(F.col("file").alias("first_file"), F.col("text").alias("header"))
+        meta = meta.join(heads, "first_file", "left")
+    else:
+        meta = meta.withColumn("header", F.lit(None).cast("string"))
+    return meta.select("file_path", "modified_at", "size_bytes", "header")
+
+
 def land_lines(raw: DataFrame, path: str) -> DataFrame:
     """Write parsed raw lines once as a Parquet table at a new ``path`` and read it back.
 
