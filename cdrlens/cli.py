@@ -30,6 +30,13 @@ from cdrlens.sources.synthetic import generate_cdr
 from cdrlens.streaming import consumer, producer
 
 
+_SESSION_CONF: dict[str, str] = {}
+
+
+def _session(name: str):
+    return build_session(name, **_SESSION_CONF)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -37,13 +44,14 @@ def _now() -> dt.datetime:
 def _landed(spark, landing_dir: str, pattern: str):
     """Land the folder's lines and listing once as Parquet in this run's shared folder."""
     staging = run_dir(spark, "landed")
-    listing = landing.land_listing(landing.read_landing_listing(spark, landing_dir), f"{staging}/landing_files")
-    raw = landing.land_lines(landing.read_landing(spark, landing_dir, pattern), f"{staging}/cdr_raw")
-    return raw, listing
+    lines, headers = landing.read_landing_with_headers(spark, landing_dir, pattern)
+    raw = landing.land_lines(lines, f"{staging}/cdr_raw")
+    listing = landing.read_landing_listing(spark, landing_dir, known_headers=headers)
+    return raw, landing.land_listing(listing, f"{staging}/landing_files")
 
 
 def batch(args) -> int:
-    spark = build_session("cdrlens-batch")
+    spark = _session("cdrlens-batch")
     raw, listing = _landed(spark, args.landing, args.pattern)
     outcome = run_batch(spark, raw, listing, args.out, run_time=_now(), source=f"{args.landing}/{args.pattern}")
     outcome.show(truncate=False)
@@ -51,7 +59,7 @@ def batch(args) -> int:
 
 
 def validate(args) -> int:
-    spark = build_session("cdrlens-validate")
+    spark = _session("cdrlens-validate")
     newest = newest_delivery_path(landing.file_listing(spark, args.landing))
     listing = landing.read_landing_listing(spark, args.landing, only=newest)
     raw = landing.read_landing(spark, args.landing, newest.rstrip("/").rsplit("/", 1)[-1])
@@ -64,13 +72,13 @@ def validate(args) -> int:
 
 
 def scheduled(args) -> int:
-    spark = build_session("cdrlens-scheduled")
+    spark = _session("cdrlens-scheduled")
     scheduled_run(spark, args.landing, args.out, rows=args.rows, run_time=_now(), seed=args.seed).show(truncate=False)
     return 0
 
 
 def generate(args) -> int:
-    spark = build_session("cdrlens-generate")
+    spark = _session("cdrlens-generate")
     run_time = _now()
     path = landing.write_delivery(generate_cdr(spark, args.rows, now=run_time, seed=args.seed), args.landing, run_time)
     print(path)
@@ -78,7 +86,7 @@ def generate(args) -> int:
 
 
 def stream(args) -> int:
-    spark = build_session("cdrlens-stream")
+    spark = _session("cdrlens-stream")
     consumer.configure_state(spark, rocksdb=not args.in_memory_state, partitions=args.state_partitions)
     if args.brokers:
         messages = topic.read_topic_stream(spark, args.brokers, args.topic, args.starting_offsets)
@@ -92,7 +100,7 @@ def stream(args) -> int:
 
 
 def produce(args) -> int:
-    spark = build_session("cdrlens-produce")
+    spark = _session("cdrlens-produce")
     query = producer.start_producer(
         spark,
         brokers=args.brokers,
@@ -109,6 +117,7 @@ def produce(args) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cdrlens", description=__doc__.split("\n\n")[0])
+    parser.add_argument("--driver-memory", help="heap of a locally started driver, e.g. 8g")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     p = jobs.add_parser("batch", help="gated batch run over a landing folder")
@@ -159,6 +168,8 @@ def main(argv: list[str] | None = None) -> int:
     p.set_defaults(run=produce)
 
     args = parser.parse_args(argv)
+    if args.driver_memory:
+        _SESSION_CONF["spark.driver.memory"] = args.driver_memory
     try:
         return args.run(args)
     except QualityGateError as e:

@@ -26,6 +26,9 @@ from cdrlens.operators.records import NoInputError, NoRowsError
 from cdrlens.schema import CSV_TIMESTAMP_FORMAT, DELIVERY_NAME_FORMAT, RECORD_COLUMNS
 from cdrlens.session import use_utc
 
+# Row-group size of landed tables: the memory a reading task buffers.
+LANDED_ROW_GROUP_BYTES = str(32 * 1024 * 1024)
+
 # CSV options shared by reading and writing: keep spaces, empty cell = null.
 _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -67,53 +70,108 @@ def _delivery_of(file_col: F.Column) -> F.Column:
     return F.when(parent.endswith(".csv"), parent).otherwise(file_col)
 
 
-def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every physical line of the given files with its delivery and line number.
-
-    ``line_no`` 0 is a header line (the first line of each file or part file); data
-    lines are numbered from 1 per delivery, across part files in name order.
-    """
+def _text_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of the given files with their file, split start and a position that grows
+    with line order inside each split (stable when a task is retried)."""
     use_utc(spark)
-    scan = spark.read.text(paths).select(
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("text"),
     )
-    scan = scan.withColumn("delivery", _delivery_of(F.col("file")))
-    splits = scan.groupBy("delivery", "file", "block").agg(
-        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")
+
+
+_SPLIT_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery", T.StringType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("block", T.LongType()),
+        T.StructField("first_pos", T.LongType()),
+        T.StructField("has_header", T.IntegerType()),
+        T.StructField("data_before", T.LongType()),
+        T.StructField("header", T.StringType()),
+    ]
+)
+# Estimated bytes of one split row when deciding whether the split table is broadcast.
+_SPLIT_ROW_BYTES = 512
+
+
+def _split_table(scan: DataFrame) -> DataFrame:
+    """One row per input split: where its lines start, how many data lines of its
+    delivery come before it, and (for a split that starts a file) the header line."""
+    stats = scan.groupBy("file", "block").agg(
+        F.min("pos").alias("first_pos"),
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("text", "pos").alias("first_text"),
     )
+    # The delivery of a file is derived once per split, not once per line.
+    stats = stats.withColumn("delivery", _delivery_of(F.col("file")))
     heads = F.when(F.col("block") == 0, F.lit(1)).otherwise(F.lit(0))
     before = Window.partitionBy("delivery").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
+    return stats.select(
         "delivery",
         "file",
         "block",
         "first_pos",
-        heads.alias("has_header"),
-        F.coalesce(F.sum(F.col("n") - heads).over(before), F.lit(0)).alias("data_before"),
+        heads.cast("int").alias("has_header"),
+        F.coalesce(F.sum(F.col("n") - heads).over(before), F.lit(0)).cast("long").alias("data_before"),
+        F.when(F.col("block") == 0, F.col("first_text")).alias("header"),
     )
-    joined = scan.join(splits, ["delivery", "file", "block"])
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760") or "10485760"
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    number = text.strip().lower().rstrip("bgkm")
+    unit = text.strip().lower()[len(number):] or "b"
+    return int(float(number) * units.get(unit, 1))
+
+
+def _splits(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """The split table, broadcast when it is provably small.
+
+    The table has one row per input split, so it grows with the number of splits,
+    not lines. At most as many rows as fit the session's broadcast threshold are
+    fetched; when that is all of them, the table is joined by broadcast and no line
+    is shuffled. Otherwise the lines are joined to it by a shuffle.
+    """
+    table = _split_table(scan)
+    limit = _broadcast_limit(spark)
+    max_rows = limit // _SPLIT_ROW_BYTES if limit > 0 else 0
+    if max_rows > 0:
+        rows = table.limit(max_rows + 1).collect()
+        if len(rows) <= max_rows:
+            return F.broadcast(spark.createDataFrame(rows, _SPLIT_SCHEMA))
+    return table
+
+
+def _numbered(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    scan = _text_scan(spark, paths)
+    splits = _splits(spark, scan)
+    joined = scan.join(splits.drop("header"), ["file", "block"])
     index = F.col("pos") - F.col("first_pos")
     is_header = (F.col("has_header") == 1) & (index == 0)
     line_no = F.when(is_header, F.lit(0)).otherwise(F.col("data_before") + index - F.col("has_header") + 1)
-    return joined.select("delivery", "file", line_no.cast("long").alias("line_no"), "text")
+    lines = joined.select("delivery", "file", line_no.cast("long").alias("line_no"), "text")
+    headers = splits.where(F.col("has_header") == 1).select("file", F.col("header").alias("text"))
+    return lines, headers
 
 
-def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of every file (and part file): ``file``, ``text``.
+def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every physical line of the given files with its delivery and line number.
 
-    Only the splits that start a file take part, and one row per file leaves the
-    aggregation.
+    ``line_no`` 0 is a header line (the first line of each file or part file); data
+    lines are numbered from 1 per delivery, across part files in name order.
     """
-    scan = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.col("value").alias("text"),
+    return _numbered(spark, paths)[0]
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The first line of every file (and part file): ``file``, ``text``."""
+    return _splits(spark, _text_scan(spark, paths)).where(F.col("has_header") == 1).select(
+        "file", F.col("header").alias("text")
     )
-    return scan.where(F.col("block") == 0).groupBy("file").agg(F.min_by("text", "pos").alias("text"))
 
 
 def _match(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -128,27 +186,49 @@ def read_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     Fails with 'no input' when nothing matches. Blank lines are skipped. Values stay
     text; an empty cell is null and a column a file's header lacks is null.
     """
+    return read_landing_with_headers(spark, folder, pattern)[0]
+
+
+def read_landing_with_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """:func:`read_landing` and the header line of every file read (``file``, ``text``),
+    both from the same split table, so headers cost no extra scan."""
     paths = _match(spark, folder, pattern)
     if not paths:
         raise NoInputError(f"no input: nothing matches {pattern} in {folder}")
-    lines = numbered_lines(spark, paths)
-    headers = first_lines(spark, paths).select("file", F.split(F.col("text"), ",", -1).alias("names"))
-    width = headers.agg(F.max(F.size("names"))).first()[0] or len(RECORD_COLUMNS)
+    lines, header_lines = _numbered(spark, paths)
+    # Per file (a small table): where each required column sits in its header, 0 if absent.
+    names = F.split(F.col("text"), ",", -1)
+    headers = header_lines.select(
+        "file",
+        F.size(names).alias("width"),
+        *[F.array_position(names, c).cast("int").alias(f"_at_{c}") for c in RECORD_COLUMNS],
+    )
+    width = headers.agg(F.max("width")).first()[0] or len(RECORD_COLUMNS)
     width = max(width, len(RECORD_COLUMNS))
     cell_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    data = lines.where((F.col("line_no") > 0) & (F.col("text") != "")).join(headers, "file", "left")
-    cells = F.from_csv(F.col("text"), cell_schema.simpleString(), _CSV_OPTIONS)
-    parsed = data.select("delivery", "line_no", "names", cells.alias("cells"))
-    as_array = F.array(*[F.col("cells")[f"c{i}"] for i in range(width)])
-    return parsed.select(
+    data = lines.where((F.col("line_no") > 0) & (F.col("text") != "")).join(headers.drop("width"), "file", "left")
+    parsed = data.select(
+        "delivery",
+        "line_no",
+        *[f"_at_{c}" for c in RECORD_COLUMNS],
+        F.from_csv(F.col("text"), cell_schema.simpleString(), _CSV_OPTIONS).alias("cells"),
+    )
+    # The cells as one array column, built once per line, then picked by position.
+    cells = parsed.select(
+        "delivery",
+        "line_no",
+        *[f"_at_{c}" for c in RECORD_COLUMNS],
+        F.array(*[F.col("cells")[f"c{i}"] for i in range(width)]).alias("cells"),
+    )
+    raw = cells.select(
         "delivery",
         "line_no",
-        *[_cell(as_array, c).alias(c) for c in RECORD_COLUMNS],
+        *[_cell(F.col("cells"), F.col(f"_at_{c}")).alias(c) for c in RECORD_COLUMNS],
     )
+    return raw, header_lines
 
 
-def _cell(cells: F.Column, name: str) -> F.Column:
-    position = F.array_position("names", name).cast("int")
+def _cell(cells: F.Column, position: F.Column) -> F.Column:
     return F.when(position > 0, F.try_element_at(cells, position))
 
 
@@ -172,19 +252,32 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_landing_listing(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
+def read_landing_listing(
+    spark: SparkSession, folder: str, only: str | None = None, known_headers: DataFrame | None = None
+) -> DataFrame:
     """The landing listing: path, time, size and first line of each delivery or file.
 
     The header is the first line of the delivery's first file; a zero-byte file has
     a null header. With ``only``, just that delivery is listed and just its first
-    line is read.
+    line is read. ``known_headers`` (``file``, ``text``), as returned with the lines
+    by :func:`read_landing_with_headers`, saves reading those files again.
     """
     meta = file_listing(spark, folder)
     if only is not None:
         meta = meta.where(F.col("file_path") == F.lit(only))
-    firsts = [r["first_file"] for r in meta.where(F.col("_size") > 0).select("first_file").collect()]
-    if firsts:
-        heads = first_lines(spark, firsts).select(F.col("file").alias("first_file"), F.col("text").alias("header"))
+    wanted = [r["first_file"] for r in meta.where(F.col("_size") > 0).select("first_file").collect()]
+    parts = []
+    if known_headers is not None:
+        known = {r["file"] for r in known_headers.select("file").collect()}
+        parts.append(known_headers)
+        wanted = [f for f in wanted if f not in known]
+    if wanted:
+        parts.append(first_lines(spark, wanted))
+    if parts:
+        heads = parts[0]
+        for extra in parts[1:]:
+            heads = heads.unionByName(extra)
+        heads = heads.select(F.col("file").alias("first_file"), F.col("text").alias("header"))
         meta = meta.join(heads, "first_file", "left")
     else:
         meta = meta.withColumn("header", F.lit(None).cast("string"))
@@ -196,9 +289,11 @@ def land_lines(raw: DataFrame, path: str) -> DataFrame:
 
     Later steps (checks, gate, reports, metrics) each scan the table instead of
     re-reading and re-numbering the CSV text, and a lost executor recomputes from
-    the table rather than from the text.
+    the table rather than from the text. Row groups are kept small: a vectorized
+    reader buffers a whole row group per task, so this bounds reader memory per
+    core and gives the scan more splits.
     """
-    raw.write.mode("errorifexists").parquet(path)
+    raw.write.mode("errorifexists").option("parquet.block.size", LANDED_ROW_GROUP_BYTES).parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 

@@ -39,17 +39,21 @@ def test_reads_by_header_name_with_line_numbers(spark, scratch):
     assert listing["transfer.log"] == "transfer started"
 
 
-def test_line_numbers_across_many_splits(spark, scratch):
+@pytest.mark.parametrize("broadcast", ["10485760", "-1"])
+def test_line_numbers_across_many_splits(spark, scratch, broadcast):
     folder = os.path.join(scratch, "big")
     lines = [FULL_HEADER] + [f"id{i},+94700000001,+94700000002,VOICE,{i % 7200},2026-01-07 10:00:00,TOWER_001,3" for i in range(1, 30001)]
     _write(folder, "cdr_20260107_120000.csv", "\n".join(lines) + "\n")
+    _write(folder, "cdr_20260107_180000.csv", "\n".join(lines[:1001]) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     try:
         raw = landing.read_landing(spark, folder)
         bad = raw.where(F.col("call_id") != F.concat(F.lit("id"), F.col("line_no").cast("string"))).count()
-        assert raw.count() == 30000 and bad == 0
+        assert raw.count() == 31000 and bad == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_no_input(spark, scratch):
