@@ -194,6 +194,72 @@ def late_drops(
     )
 
 
+
+def late_drops_by_report(
+    events: DataFrame,
+    batch_col: str = "batch_id",
+    delay: str = WATERMARK_DELAY,
+    size: str = WINDOW_SIZE,
+    slide: str | None = WINDOW_SLIDE,
+) -> DataFrame:
+    """:func:`late_drops` for the billing and the network report together.
+
+    Both reports' per-batch watermarks come from one aggregation over the events
+    (voice events only for billing, all events for network), and one join attaches
+    them, so the topic is read twice instead of four times. One row per report.
+    """
+    timed = network_input(events)
+    is_voice = F.col("call_type") == VOICE
+    per_batch = timed.groupBy(batch_col).agg(
+        F.max(F.when(is_voice, F.col(TIME))).alias("_billing_max"),
+        F.max(TIME).alias("_network_max"),
+    )
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    delay_expr = F.expr(f"INTERVAL {delay}")
+    marks = per_batch.select(
+        batch_col,
+        (F.max("_billing_max").over(earlier) - delay_expr).alias("_billing_wm"),
+        (F.max("_network_max").over(earlier) - delay_expr).alias("_network_wm"),
+    )
+    slide_us = _interval_seconds(slide or size) * 1_000_000
+    per_event = _interval_seconds(size) // _interval_seconds(slide or size)
+    t = F.unix_micros(F.col(TIME))
+    first_end = (F.floor(t / F.lit(slide_us)) + 1) * F.lit(slide_us)
+
+    def dropped(mark: str) -> Column:
+        wm = F.unix_micros(F.col(mark))
+        return F.when(wm.isNull() | (wm < first_end), F.lit(0)).otherwise(
+            F.least(F.lit(per_event), F.floor((wm - first_end) / F.lit(slide_us)) + 1)
+        )
+
+    marked = timed.join(marks, batch_col).select(
+        F.when(is_voice, dropped("_billing_wm")).cast("long").alias("_billing"),
+        dropped("_network_wm").cast("long").alias("_network"),
+    )
+    totals = marked.agg(
+        F.coalesce(F.sum("_billing"), F.lit(0)).cast("long").alias("billing_pairs"),
+        F.count_if(F.col("_billing") > 0).cast("long").alias("billing_events"),
+        F.coalesce(F.sum("_network"), F.lit(0)).cast("long").alias("network_pairs"),
+        F.count_if(F.col("_network") > 0).cast("long").alias("network_events"),
+    )
+    return totals.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("billing").alias("report"),
+                    F.col("billing_pairs").alias("dropped_pairs"),
+                    F.col("billing_events").alias("late_events"),
+                ),
+                F.struct(
+                    F.lit("network").alias("report"),
+                    F.col("network_pairs").alias("dropped_pairs"),
+                    F.col("network_events").alias("late_events"),
+                ),
+            )
+        )
+    )
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 # The windowed reports as their definitions state them, over a ``cdr_messages`` view.
 

@@ -309,8 +309,7 @@ def stream_tumbling_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-window pairs each real-time report drops as late."""
-    batched = _batched(spark, data_dir)
-    return win.late_drops(batched, "billing").unionByName(win.late_drops(batched, "network"))
+    return win.late_drops_by_report(_batched(spark, data_dir))
 
 
 def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,5 @@ def test_replay_matches_brute_force(spark, data_root):
             if slide:
                 drops = win.late_drops(decoded, report).first()
                 assert (drops.dropped_pairs, drops.late_events) == (dropped, late)
+                both = {r.report: (r.dropped_pairs, r.late_events) for r in win.late_drops_by_report(decoded).collect()}
+                assert both[report] == (dropped, late)
