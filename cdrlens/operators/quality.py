@@ -440,22 +440,50 @@ def flag_duplicate_ids(raw: DataFrame) -> DataFrame:
     return joined.drop("repeated_id").withColumn("dup_id", F.coalesce("dup_id", F.lit(False)))
 
 
+_ROW_FLAGS = [
+    ("_f_null", "NULL Check"),
+    ("_f_phone", "Phone Format"),
+    ("_f_type", "Call Type"),
+    ("_f_duration", "Duration"),
+    ("_f_signal", "Signal Strength"),
+]
+
+
+def _row_flags() -> list[Column]:
+    """The row-level checks that need no other row, as boolean columns."""
+    return [
+        any_null().alias("_f_null"),
+        bad_phone().alias("_f_phone"),
+        bad_call_type().alias("_f_type"),
+        bad_duration().alias("_f_duration"),
+        bad_signal().alias("_f_signal"),
+    ]
+
+
 def _failed_checks() -> Column:
+    flags = dict(_ROW_FLAGS)
     return F.array_compact(
         F.array(
-            F.when(any_null(), F.lit("NULL Check")),
+            F.when(F.col("_f_null"), F.lit(flags["_f_null"])),
             F.when(F.col("dup_id"), F.lit("Uniqueness")),
-            F.when(bad_phone(), F.lit("Phone Format")),
-            F.when(bad_call_type(), F.lit("Call Type")),
-            F.when(bad_duration(), F.lit("Duration")),
-            F.when(bad_signal(), F.lit("Signal Strength")),
+            *[F.when(F.col(flag), F.lit(name)) for flag, name in _ROW_FLAGS[1:]],
         )
     )
 
 
 def with_failed_checks(raw: DataFrame) -> DataFrame:
-    """``raw`` plus ``failed_checks``: the row-level checks each record breaks, in check order."""
-    return flag_duplicate_ids(raw).withColumn("failed_checks", _failed_checks()).drop("dup_id")
+    """``raw`` plus ``failed_checks``: the row-level checks each record breaks, in check order.
+
+    The checks that need no other row are evaluated before the duplicate join, so a
+    caller that keeps only keys and ``failed_checks`` joins five booleans per row
+    instead of every record column.
+    """
+    flagged = raw.select("*", *_row_flags())
+    return (
+        flag_duplicate_ids(flagged)
+        .withColumn("failed_checks", _failed_checks())
+        .drop("dup_id", *[flag for flag, _ in _ROW_FLAGS])
+    )
 
 
 def failed_records(raw: DataFrame) -> DataFrame:
