@@ -93,9 +93,17 @@ def stream(args) -> int:
     else:
         messages = topic.read_message_files_stream(spark, args.messages)
     queries = consumer.start_reports(
-        messages, args.out, dead_letters=args.dead_letters, with_preview=args.preview, slide=args.slide or None
+        messages,
+        args.out,
+        dead_letters=args.dead_letters,
+        with_preview=args.preview and not args.available_now,
+        slide=args.slide or None,
+        available_now=args.available_now,
     )
-    consumer.await_all(spark, queries)
+    if args.available_now:
+        consumer.run_until_caught_up(queries)
+    else:
+        consumer.await_all(spark, queries)
     return 0
 
 
@@ -155,6 +163,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--preview", action="store_true")
     p.add_argument("--state-partitions", type=int, default=None, help="fixed at the first start")
     p.add_argument("--in-memory-state", action="store_true", help="use the heap state store instead of RocksDB")
+    p.add_argument("--available-now", action="store_true", help="process what is there, then stop (backfill)")
     p.set_defaults(run=stream)
 
     p = jobs.add_parser("produce", help="publish synthetic events")

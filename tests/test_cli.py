@@ -26,3 +26,20 @@ def test_bad_delivery_fails_validation_and_blocks(spark, scratch):
 def test_missing_input(spark, scratch):
     assert main(["batch", "--landing", os.path.join(scratch, "none"), "--out", os.path.join(scratch, "out")]) == 2
     assert main(["validate", "--landing", os.path.join(scratch, "none"), "--reports", os.path.join(scratch, "q")]) == 2
+
+
+def test_stream_backfill_from_a_message_folder(spark, scratch, data_root):
+    from pyspark.sql import functions as F
+
+    messages = os.path.join(scratch, "messages")
+    spark.read.parquet(f"{data_root}/sf0.001/cdr_messages.parquet").withColumn(
+        "broker_time", F.col("broker_time").cast("timestamp")
+    ).write.parquet(messages)
+    out = os.path.join(scratch, "streaming")
+    args = ["stream", "--messages", messages, "--out", out, "--dead-letters", "--available-now", "--in-memory-state"]
+    assert main(args) == 0
+    assert main(args) == 0
+    billing = spark.read.parquet(os.path.join(out, "billing_realtime"))
+    assert billing.count() > 0
+    assert billing.count() == billing.select("window_start", "caller_num").distinct().count()
+    assert spark.read.parquet(os.path.join(out, "dead_letters")).count() > 0
