@@ -70,7 +70,7 @@ def _delivery_of(file_col: F.Column) -> F.Column:
     return F.when(parent.endswith(".csv"), parent).otherwise(file_col)
 
 
-def _text_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of the given files with their file, split start and a position that grows
     with line order inside each split (stable when a task is retried)."""
     use_utc(spark)
@@ -146,7 +146,7 @@ def _splits(spark: SparkSession, scan: DataFrame) -> DataFrame:
     return table
 
 
-def _numbered(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+def _numbered(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     scan = _text_scan(spark, paths)
     splits = _splits(spark, scan)
     joined = scan.join(splits.drop("header"), ["file", "block"])
@@ -158,7 +158,7 @@ def _numbered(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFra
     return lines, headers
 
 
-def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every physical line of the given files with its delivery and line number.
 
     ``line_no`` 0 is a header line (the first line of each file or part file); data
@@ -167,17 +167,18 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return _numbered(spark, paths)[0]
 
 
-def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The first line of every file (and part file): ``file``, ``text``."""
     return _splits(spark, _text_scan(spark, paths)).where(F.col("has_header") == 1).select(
         "file", F.col("header").alias("text")
     )
 
 
-def _match(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    fs, root = _hadoop_fs(spark, folder.rstrip("/") + "/" + pattern)
+def _matches(spark: SparkSession, glob: str) -> int:
+    """How many entries the glob matches (the file system answers; no paths are copied)."""
+    fs, root = _hadoop_fs(spark, glob)
     statuses = fs.globStatus(root)
-    return [s.getPath().toString() for s in statuses] if statuses else []
+    return len(statuses) if statuses is not None else 0
 
 
 def read_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -192,10 +193,12 @@ def read_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
 def read_landing_with_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """:func:`read_landing` and the header line of every file read (``file``, ``text``),
     both from the same split table, so headers cost no extra scan."""
-    paths = _match(spark, folder, pattern)
-    if not paths:
+    glob = f"{folder.rstrip('/')}/{pattern}"
+    if _matches(spark, glob) == 0:
         raise NoInputError(f"no input: nothing matches {pattern} in {folder}")
-    lines, header_lines = _numbered(spark, paths)
+    # Spark lists the glob itself (in parallel when it is large); delivery folders that
+    # match are read file by file.
+    lines, header_lines = _numbered(spark, glob)
     # Per file (a small table): where each required column sits in its header, 0 if absent.
     names = F.split(F.col("text"), ",", -1)
     headers = header_lines.select(
