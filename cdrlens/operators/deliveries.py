@@ -100,16 +100,24 @@ def resent_lines(raw: DataFrame) -> DataFrame:
     """Lines of resend files ('resend_*') and how many lines of other deliveries carry
     exactly the same eight cells (nulls equal), with the first such delivery by name.
 
-    The resend lines are joined to the other deliveries on the whole record; adaptive
-    execution broadcasts the resend side when it is small and splits skewed keys.
+    The other deliveries are first aggregated per distinct record (partial
+    aggregation folds copies map-side), so each resend line meets at most one row:
+    no pairs are formed, however many copies a record has.
     """
     record = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
     is_resend = file_name("delivery").startswith("resend_")
     resend = raw.where(is_resend).select("delivery", "line_no", record.alias("_record"))
-    others = raw.where(~is_resend).select(F.col("delivery").alias("_copy_in"), record.alias("_copy"))
+    others = (
+        raw.where(~is_resend)
+        .groupBy(record.alias("_copy"))
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("delivery").alias("first_copy_in"))
+    )
     matched = resend.join(others, resend["_record"].eqNullSafe(others["_copy"]), "left")
-    return matched.groupBy("delivery", "line_no").agg(
-        F.count("_copy_in").cast("long").alias("copies"), F.min("_copy_in").alias("first_copy_in")
+    return matched.select(
+        "delivery",
+        "line_no",
+        F.coalesce(F.col("_copies"), F.lit(0)).cast("long").alias("copies"),
+        "first_copy_in",
     )
 
 

@@ -560,17 +560,20 @@ def null_profile(df: DataFrame) -> DataFrame:
 def check_sequential_timestamps(raw: DataFrame, chunk_lines: int = 1_000_000) -> DataFrame:
     """Per delivery, in line order: records timed earlier than the nearest earlier timed line.
 
-    Rows whose call time does not parse are skipped. A delivery is cut into chunks
-    of ``chunk_lines`` line numbers so that no window partition grows with the
+    Rows whose call time does not parse are skipped. Copies of a line (same delivery,
+    line and time) are folded into one row with a count before any window, so a
+    line repeated many times costs one row. A delivery is cut into chunks of
+    ``chunk_lines`` line numbers so that no window partition grows with the
     delivery; each chunk's first rows compare with the last time of the nearest
     earlier chunk, taken from a small per-chunk summary.
     """
-    timed = raw.select(
-        "delivery",
-        "line_no",
-        timestamp_text("timestamp").alias("ts"),
-        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"),
-    ).where(F.col("ts").isNotNull())
+    timed = (
+        raw.select("delivery", "line_no", timestamp_text("timestamp").alias("ts"))
+        .where(F.col("ts").isNotNull())
+        .groupBy("delivery", "line_no", "ts")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+    )
     earlier_in_chunk = (
         Window.partitionBy("delivery", "chunk").orderBy("line_no").rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -583,7 +586,9 @@ def check_sequential_timestamps(raw: DataFrame, chunk_lines: int = 1_000_000) ->
         carry, ["delivery", "chunk"], "left"
     )
     prev = F.coalesce(F.col("prev_ts"), F.col("carry_ts"))
-    return compared.groupBy("delivery").agg(F.count_if(F.col("ts") < prev).cast("long").alias("out_of_order"))
+    return compared.groupBy("delivery").agg(
+        F.coalesce(F.sum(F.when(F.col("ts") < prev, F.col("copies"))), F.lit(0)).cast("long").alias("out_of_order")
+    )
 
 
 # ---------------------------------------------------------------- DuckDB SQL

@@ -187,3 +187,21 @@ def test_null_profile_and_audit(spark):
     assert audit["b.csv"] == ([], [], True, "FAIL")
     assert audit["c.csv"][1:] == (["extra"], False, "FAIL") and len(audit["c.csv"][0]) == 6
     assert "d.log" not in audit
+
+
+def test_copies_count_once_each_without_pairs(spark):
+    from cdrlens.operators.deliveries import resent_lines
+    from conftest import raw_frame as frame
+
+    line = ("r1", "+94700000001", "+94700000002", "VOICE", "5", "2026-01-07 10:00:00", "T", "3")
+    later = ("r2", "+94700000001", "+94700000002", "VOICE", "5", "2026-01-07 11:00:00", "T", "3")
+    # Copies of lines (same delivery and line number), made up for the test.
+    original = frame(spark, [later, line], "raw/cdr_a.csv")
+    copies = spark.createDataFrame([("raw/cdr_a.csv", 2, *line)] * 40, original.schema)
+    elsewhere = spark.createDataFrame([("raw/cdr_b.csv", i, *line) for i in range(1, 31)], original.schema)
+    resend = frame(spark, [line, later, ("zz", None, None, None, None, None, None, None)], "raw/resend_cdr_a.csv")
+    raw = original.unionByName(copies).unionByName(elsewhere).unionByName(resend)
+    seq = {r.delivery: r.out_of_order for r in q.check_sequential_timestamps(raw, chunk_lines=1).collect()}
+    assert seq["raw/cdr_a.csv"] == 41
+    got = {r.line_no: (r.copies, r.first_copy_in) for r in resent_lines(raw).collect()}
+    assert got == {1: (71, "raw/cdr_a.csv"), 2: (1, "raw/cdr_a.csv"), 3: (0, None)}
