@@ -17,6 +17,7 @@ delivery. No line is shuffled and no delivery is read by a single task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,13 +129,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(float(number) * units.get(unit, 1))
 
 
-def _splits(spark: SparkSession, scan: DataFrame) -> DataFrame:
-    """The split table, broadcast when it is provably small.
+def _splits(spark: SparkSession, scan: DataFrame) -> tuple[DataFrame, bool]:
+    """The split table, and whether it is small enough to broadcast.
 
     The table has one row per input split, so it grows with the number of splits,
     not lines. At most as many rows as fit the session's broadcast threshold are
-    fetched; when that is all of them, the table is joined by broadcast and no line
-    is shuffled. Otherwise the lines are joined to it by a shuffle.
+    fetched; when that is all of them, the table is kept on the driver and joined by
+    broadcast, so no line is shuffled. Otherwise the lines are joined to it by a
+    shuffle on (file, split), whose keys each hold one split's lines at most.
     """
     table = _split_table(scan)
     limit = _broadcast_limit(spark)
@@ -142,20 +144,34 @@ def _splits(spark: SparkSession, scan: DataFrame) -> DataFrame:
     if max_rows > 0:
         rows = table.limit(max_rows + 1).collect()
         if len(rows) <= max_rows:
-            return F.broadcast(spark.createDataFrame(rows, _SPLIT_SCHEMA))
-    return table
+            return spark.createDataFrame(rows, _SPLIT_SCHEMA), True
+    return table, False
 
 
-def _numbered(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+def _numbered(
+    spark: SparkSession, paths: str | list[str], per_file: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Numbered lines, the header line of every file, and the per-file columns attached.
+
+    ``per_file`` is a function of the header lines returning one row per ``file``
+    with extra columns; they are joined to the small split table, so they reach
+    every line through the one line-to-split join.
+    """
     scan = _text_scan(spark, paths)
-    splits = _splits(spark, scan)
-    joined = scan.join(splits.drop("header"), ["file", "block"])
+    splits, small = _splits(spark, scan)
+    headers = splits.where(F.col("has_header") == 1).select("file", F.col("header").alias("text"))
+    extra: list[str] = []
+    side = splits.drop("header")
+    if per_file is not None:
+        attached = per_file(headers)
+        extra = [c for c in attached.columns if c != "file"]
+        side = side.join(attached, "file", "left")
+    joined = scan.join(F.broadcast(side) if small else side, ["file", "block"])
     index = F.col("pos") - F.col("first_pos")
     is_header = (F.col("has_header") == 1) & (index == 0)
     line_no = F.when(is_header, F.lit(0)).otherwise(F.col("data_before") + index - F.col("has_header") + 1)
-    lines = joined.select("delivery", "file", line_no.cast("long").alias("line_no"), "text")
-    headers = splits.where(F.col("has_header") == 1).select("file", F.col("header").alias("text"))
-    return lines, headers
+    lines = joined.select("delivery", "file", line_no.cast("long").alias("line_no"), "text", *extra)
+    return lines, headers, extra
 
 
 def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -169,7 +185,7 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The first line of every file (and part file): ``file``, ``text``."""
-    return _splits(spark, _text_scan(spark, paths)).where(F.col("has_header") == 1).select(
+    return _splits(spark, _text_scan(spark, paths))[0].where(F.col("has_header") == 1).select(
         "file", F.col("header").alias("text")
     )
 
@@ -196,20 +212,23 @@ def read_landing_with_headers(spark: SparkSession, folder: str, pattern: str = "
     glob = f"{folder.rstrip('/')}/{pattern}"
     if _matches(spark, glob) == 0:
         raise NoInputError(f"no input: nothing matches {pattern} in {folder}")
+
+    def positions(header_lines: DataFrame) -> DataFrame:
+        # Per file: where each required column sits in its header, 0 if absent.
+        names = F.split(F.col("text"), ",", -1)
+        return header_lines.select(
+            "file",
+            F.size(names).alias("_width"),
+            *[F.array_position(names, c).cast("int").alias(f"_at_{c}") for c in RECORD_COLUMNS],
+        )
+
     # Spark lists the glob itself (in parallel when it is large); delivery folders that
-    # match are read file by file.
-    lines, header_lines = _numbered(spark, glob)
-    # Per file (a small table): where each required column sits in its header, 0 if absent.
-    names = F.split(F.col("text"), ",", -1)
-    headers = header_lines.select(
-        "file",
-        F.size(names).alias("width"),
-        *[F.array_position(names, c).cast("int").alias(f"_at_{c}") for c in RECORD_COLUMNS],
-    )
-    width = headers.agg(F.max("width")).first()[0] or len(RECORD_COLUMNS)
+    # match are read file by file. Column positions ride on the split table.
+    lines, header_lines, _ = _numbered(spark, glob, per_file=positions)
+    width = positions(header_lines).agg(F.max("_width")).first()[0] or len(RECORD_COLUMNS)
     width = max(width, len(RECORD_COLUMNS))
     cell_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    data = lines.where((F.col("line_no") > 0) & (F.col("text") != "")).join(headers.drop("width"), "file", "left")
+    data = lines.where((F.col("line_no") > 0) & (F.col("text") != ""))
     parsed = data.select(
         "delivery",
         "line_no",
