@@ -202,6 +202,20 @@ SELECT (SELECT count(*) FROM typed)::BIGINT AS total_records_processed,
 """
 
 
+def tower_hourly_load(records: DataFrame) -> DataFrame:
+    """Per tower and hour of the day (UTC) over records with a call time: calls and mean signal.
+
+    A profile of when each tower is busiest; towers and hours are few, so partial
+    aggregation leaves at most 24 rows per tower per task for the shuffle.
+    """
+    return (
+        records.where(F.col("timestamp").isNotNull())
+        .groupBy("tower_id", F.hour("timestamp").alias("hour"))
+        .agg(*network_measures())
+        .orderBy(F.asc_nulls_last("tower_id"), "hour")
+    )
+
+
 def combined_totals(records: DataFrame) -> DataFrame:
     """The billing and network reports from one pass over the records.
 
@@ -240,3 +254,12 @@ def split_reports(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     network = combined.where(F.col("_set") == 2).select("tower_id", "traffic_load", "avg_signal_quality")
     return billing.orderBy(*billing_order()), network.orderBy(*network_order())
+
+TOWER_HOURLY_LOAD_SQL = f"""
+WITH typed AS ({TYPED_RECORDS_SQL})
+SELECT tower_id, CAST(hour("timestamp") AS INTEGER) AS hour, count(call_id) AS traffic_load,
+       avg(signal_strength)::DOUBLE AS avg_signal_quality
+FROM typed WHERE "timestamp" IS NOT NULL
+GROUP BY tower_id, hour("timestamp")
+ORDER BY tower_id ASC NULLS LAST, hour
+"""

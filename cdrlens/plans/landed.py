@@ -182,6 +182,11 @@ def landing_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.landing_schema_audit(tables.landing_listing(spark, data_dir))
 
 
+def tower_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tower and hour of the day: calls and mean signal over every landed record."""
+    return rep.tower_hourly_load(_typed(spark, data_dir))
+
+
 def late_records_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: records timed more than a day before the delivery, and the largest lag."""
     return dlv.late_records_by_delivery(_typed(spark, data_dir))
