@@ -260,6 +260,77 @@ def late_drops_by_report(
     )
 
 
+
+def batch_progress(
+    events: DataFrame,
+    batch_col: str = "batch_id",
+    delay: str = WATERMARK_DELAY,
+    size: str = WINDOW_SIZE,
+    slide: str | None = WINDOW_SLIDE,
+    every: str = REPORT_TRIGGER,
+) -> DataFrame:
+    """Per report and micro-batch: the watermark the batch ran under, its events, the
+    events that lost at least one window as late, and the event-window pairs dropped.
+
+    A monitoring view of the real-time reports computed from the topic: one pass for
+    the per-batch watermarks, one join, and one aggregation per batch.
+    """
+    timed = network_input(events)
+    is_voice = F.col("call_type") == VOICE
+    per_batch = timed.groupBy(batch_col).agg(
+        F.max(F.when(is_voice, F.col(TIME))).alias("_billing_max"),
+        F.max(TIME).alias("_network_max"),
+    )
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    delay_expr = F.expr(f"INTERVAL {delay}")
+    marks = per_batch.select(
+        batch_col,
+        (F.max("_billing_max").over(earlier) - delay_expr).alias("_billing_wm"),
+        (F.max("_network_max").over(earlier) - delay_expr).alias("_network_wm"),
+    )
+    slide_us = _interval_seconds(slide or size) * 1_000_000
+    per_event = _interval_seconds(size) // _interval_seconds(slide or size)
+    t = F.unix_micros(F.col(TIME))
+    first_end = (F.floor(t / F.lit(slide_us)) + 1) * F.lit(slide_us)
+
+    def dropped(mark: str) -> Column:
+        wm = F.unix_micros(F.col(mark))
+        return F.when(wm.isNull() | (wm < first_end), F.lit(0)).otherwise(
+            F.least(F.lit(per_event), F.floor((wm - first_end) / F.lit(slide_us)) + 1)
+        )
+
+    marked = timed.join(marks, batch_col).select(
+        batch_col,
+        "_billing_wm",
+        "_network_wm",
+        is_voice.alias("_voice"),
+        F.when(is_voice, dropped("_billing_wm")).alias("_billing"),
+        dropped("_network_wm").alias("_network"),
+    )
+    totals = marked.groupBy(batch_col, "_billing_wm", "_network_wm").agg(
+        F.count_if("_voice").alias("billing_events"),
+        F.count_if(F.col("_billing") > 0).alias("billing_late"),
+        F.coalesce(F.sum("_billing"), F.lit(0)).alias("billing_pairs"),
+        F.count(F.lit(1)).alias("network_events"),
+        F.count_if(F.col("_network") > 0).alias("network_late"),
+        F.coalesce(F.sum("_network"), F.lit(0)).alias("network_pairs"),
+    )
+    start = F.timestamp_seconds(F.col(batch_col) * F.lit(_interval_seconds(every)))
+
+    def row(report: str) -> Column:
+        return F.struct(
+            F.lit(report).alias("report"),
+            F.col(f"_{report}_wm").alias("watermark"),
+            F.col(f"{report}_events").cast("long").alias("events"),
+            F.col(f"{report}_late").cast("long").alias("late_events"),
+            F.col(f"{report}_pairs").cast("long").alias("dropped_pairs"),
+        )
+
+    return totals.select(
+        F.col(batch_col).alias("batch_id"), start.alias("batch_start"), F.inline(F.array(row("billing"), row("network")))
+    ).select("report", "batch_id", "batch_start", "watermark", "events", "late_events", "dropped_pairs")
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 # The windowed reports as their definitions state them, over a ``cdr_messages`` view.
 
@@ -331,3 +402,39 @@ STREAM_NETWORK_WINDOWS_SQL = _window_sql("network", sliding=True, replay=True)
 STREAM_TUMBLING_BILLING_SQL = _window_sql("billing", sliding=False, replay=True)
 STREAM_TUMBLING_NETWORK_SQL = _window_sql("network", sliding=False, replay=True)
 STREAM_LATE_DROPS_SQL = _late_drops_sql()
+
+
+
+def _batch_progress_sql() -> str:
+    from cdrlens.operators.events import decoded_events_sql
+
+    return f"""WITH {decoded_events_sql()},
+e AS (SELECT *, floor(epoch_us(broker_time) / 30000000)::BIGINT AS b, call_type = 'VOICE' AS voice
+      FROM typed_events WHERE event_timestamp IS NOT NULL),
+pb AS (SELECT b, max(CASE WHEN voice THEN event_timestamp END) AS bm, max(event_timestamp) AS nm FROM e GROUP BY b),
+wm AS (SELECT b,
+              max(bm) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS bwm,
+              max(nm) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS nwm
+       FROM pb),
+d AS (
+  SELECT e.b, e.voice, wm.bwm, wm.nwm,
+         (SELECT count(*) FROM range(5) r(i) WHERE wm.bwm IS NOT NULL
+            AND make_timestamp((floor(epoch_us(e.event_timestamp) / 60000000)::BIGINT - i) * 60000000)
+                + INTERVAL 5 MINUTE <= wm.bwm) AS bd,
+         (SELECT count(*) FROM range(5) r(i) WHERE wm.nwm IS NOT NULL
+            AND make_timestamp((floor(epoch_us(e.event_timestamp) / 60000000)::BIGINT - i) * 60000000)
+                + INTERVAL 5 MINUTE <= wm.nwm) AS nd
+  FROM e JOIN wm USING (b))
+SELECT 'billing' AS report, b AS batch_id, make_timestamp(b * 30000000) AS batch_start, bwm AS watermark,
+       (count(*) FILTER (WHERE voice))::BIGINT AS events,
+       (count(*) FILTER (WHERE voice AND bd > 0))::BIGINT AS late_events,
+       coalesce(sum(CASE WHEN voice THEN bd END), 0)::BIGINT AS dropped_pairs
+FROM d GROUP BY b, bwm
+UNION ALL
+SELECT 'network', b, make_timestamp(b * 30000000), nwm, count(*)::BIGINT,
+       (count(*) FILTER (WHERE nd > 0))::BIGINT, coalesce(sum(nd), 0)::BIGINT
+FROM d GROUP BY b, nwm
+"""
+
+
+STREAM_BATCH_PROGRESS_SQL = _batch_progress_sql()

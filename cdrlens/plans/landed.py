@@ -317,6 +317,11 @@ def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.late_drops_by_report(_batched(spark, data_dir))
 
 
+def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per real-time report and 30-second micro-batch: watermark, events, late events, dropped pairs."""
+    return win.batch_progress(_batched(spark, data_dir))
+
+
 def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter output after the whole topic is read as a stream.
 

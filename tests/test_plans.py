@@ -16,7 +16,7 @@ READ_ONLY_JOBS = [
     "decode_events", "rejected_events", "sliding_billing_windows", "sliding_network_windows",
     "tumbling_billing_windows", "tumbling_network_windows", "stream_billing_windows",
     "stream_network_windows", "stream_tumbling_billing", "stream_tumbling_network", "stream_late_drops",
-    "late_records_by_delivery", "resent_lines", "tower_hourly_load",
+    "late_records_by_delivery", "resent_lines", "tower_hourly_load", "stream_batch_progress",
 ]
 
 

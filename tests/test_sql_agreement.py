@@ -49,6 +49,7 @@ CASES = {
     "late_records_by_delivery": (landed.late_records_by_delivery, deliveries.LATE_RECORDS_BY_DELIVERY_SQL),
     "resent_lines": (landed.resent_lines, deliveries.RESENT_LINES_SQL),
     "tower_hourly_load": (landed.tower_hourly_load, reports.TOWER_HOURLY_LOAD_SQL),
+    "stream_batch_progress": (landed.stream_batch_progress, windows.STREAM_BATCH_PROGRESS_SQL),
     "decode_events": (landed.decode_events, events.DECODE_EVENTS_SQL),
     "rejected_events": (landed.rejected_events, events.REJECTED_EVENTS_SQL),
     "stream_rejected_events": (landed.stream_rejected_events, events.REJECTED_EVENTS_SQL),

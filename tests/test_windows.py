@@ -90,3 +90,15 @@ def test_replay_matches_brute_force(spark, data_root):
                 assert (drops.dropped_pairs, drops.late_events) == (dropped, late)
                 both = {r.report: (r.dropped_pairs, r.late_events) for r in win.late_drops_by_report(decoded).collect()}
                 assert both[report] == (dropped, late)
+
+
+def test_batch_progress_adds_up_to_late_drops(spark, data_root):
+    decoded = _decoded(spark, data_root, "odd")
+    totals = {r.report: (r.dropped_pairs, r.late_events) for r in win.late_drops_by_report(decoded).collect()}
+    progress = win.batch_progress(decoded).groupBy("report").agg(
+        F.sum("dropped_pairs").alias("p"), F.sum("late_events").alias("l"), F.sum("events").alias("e")
+    )
+    sums = {r.report: (r.p, r.l, r.e) for r in progress.collect()}
+    assert {k: v[:2] for k, v in sums.items()} == totals
+    assert sums["network"][2] == win.network_input(decoded).count()
+    assert sums["billing"][2] == win.billing_input(decoded).count()
