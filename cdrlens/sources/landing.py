@@ -9,9 +9,12 @@ Reading turns a landing folder into the two landed tables the jobs use:
   shift values into the wrong column, and nothing is type-inferred;
 - the listing (``file_path``, ``modified_at``, ``size_bytes``, ``header``).
 
-Line numbers come from one text scan: every input split is numbered locally, and
-a small per-split table (one row per split) supplies each split's offset within its
-delivery. No line is shuffled and no delivery is read by a single task.
+Line numbers come from two text scans: one builds a small per-split table (one row
+per split: line count, first position, header line), the other numbers every line
+locally within its split and adds the split's offset within its delivery. While the
+split table fits the broadcast threshold no line is shuffled; beyond it the lines
+are joined to it by a shuffle whose keys each hold one split. No delivery is ever
+read by a single task.
 """
 
 from __future__ import annotations
