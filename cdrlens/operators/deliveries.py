@@ -79,12 +79,15 @@ def late_records_by_delivery(records: DataFrame, lateness_hours: int = 24) -> Da
     """Per delivery named with its time: records, timed records, records timed more than
     ``lateness_hours`` before the delivery, records timed after it, and the largest lag.
 
-    One grouped pass; partial aggregation keeps a large delivery to one row per task.
+    The delivery time is read from the name once per distinct delivery (a small table
+    the planner broadcasts), not once per record; then one grouped pass, whose partial
+    aggregation keeps a large delivery to one row per task.
     """
-    delivered = delivery_time()
-    lag_seconds = F.unix_seconds(delivered) - F.unix_seconds(F.col("timestamp"))
+    names = records.select("delivery").distinct()
+    times = names.select("delivery", delivery_time().alias("_delivered")).where(F.col("_delivered").isNotNull())
+    lag_seconds = F.unix_seconds(F.col("_delivered")) - F.unix_seconds(F.col("timestamp"))
     return (
-        records.where(delivered.isNotNull())
+        records.join(times, "delivery")
         .groupBy("delivery")
         .agg(
             F.count(F.lit(1)).cast("long").alias("records"),
