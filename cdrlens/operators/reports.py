@@ -102,32 +102,24 @@ def top_towers(records: DataFrame, n: int = 5) -> DataFrame:
 
 
 def run_metrics(records: DataFrame) -> DataFrame:
-    """The five summary metrics of a run, in one pass over the records.
+    """The five summary metrics of a run, from the same per-caller and per-tower totals
+    the reports use (:func:`combined_totals`), in one further aggregation.
 
     ``unique_customers`` and ``active_towers`` are the row counts of the billing and
     network reports (a null key counting once); minutes are summed in whole seconds
     and divided once, so the total does not depend on summation order.
     """
-    is_voice = F.col("call_type") == VOICE
-    voice_caller = F.when(is_voice, F.col("caller_num"))
-    towers = F.count_distinct("tower_id") + F.max(F.col("tower_id").isNull().cast("int"))
-    return records.agg(
-        F.count(F.lit(1)).alias("total_records_processed"),
-        (
-            F.count_distinct(voice_caller)
-            + F.coalesce(F.max((is_voice & F.col("caller_num").isNull()).cast("int")), F.lit(0))
-        ).alias("unique_customers"),
-        F.coalesce(towers, F.lit(0)).cast("long").alias("active_towers"),
+    combined = combined_totals(records)
+    callers = (F.col("_set") == 1) & (F.col("_has_voice") == 1)
+    towers = F.col("_set") == 2
+    return combined.agg(
+        F.coalesce(F.sum(F.when(towers, F.col("_rows"))), F.lit(0)).cast("long").alias("total_records_processed"),
+        F.count_if(callers).cast("long").alias("unique_customers"),
+        F.count_if(towers).cast("long").alias("active_towers"),
         F.coalesce(
-            billable_minutes(F.sum(F.when(is_voice, F.col("duration_sec")))), F.lit(0.0)
+            billable_minutes(F.sum(F.when(callers, F.col("total_talk_seconds")))), F.lit(0.0)
         ).alias("total_billable_minutes"),
-        (F.count("call_id") / towers).cast("double").alias("avg_traffic_per_tower"),
-    ).select(
-        F.col("total_records_processed").cast("long"),
-        F.col("unique_customers").cast("long"),
-        "active_towers",
-        "total_billable_minutes",
-        "avg_traffic_per_tower",
+        F.avg(F.when(towers, F.col("traffic_load"))).cast("double").alias("avg_traffic_per_tower"),
     )
 
 
