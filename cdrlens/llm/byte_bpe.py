@@ -9,7 +9,9 @@ bytes together in order.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
 import duckdb
 import numpy as np
@@ -18,19 +20,21 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlens.llm.storage import strings, text_batches
+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-GROUP_CHARACTERS = 2_000_000
-GROUP_TOKENS = 1_000_000
-KNOWN_PIECES = 400_000
+GROUP_CHARACTERS = 1_000_000
+GROUP_TOKENS = 250_000
+KNOWN_PIECES = 250_000
 LONG_PIECE = 200
 
 # One contraction for each piece and step.
 ENCODE = """
-WITH RECURSIVE state(piece, tokens) USING KEY (piece) AS (
+WITH RECURSIVE state(piece, tokens) AS (
     SELECT piece, tokens FROM start
-    UNION
+    UNION ALL
     SELECT s.piece, s.tokens[:b.place - 1] || [b.merged] || s.tokens[b.place + 2:]
     FROM state s JOIN (
         SELECT piece, min(merged::BIGINT << 32 | place) AS least, (least >> 32)::INT AS merged, (least & 4294967295)::INT AS place
@@ -41,7 +45,9 @@ WITH RECURSIVE state(piece, tokens) USING KEY (piece) AS (
         GROUP BY piece
     ) b USING (piece)
 )
-SELECT tokens FROM state ORDER BY piece
+SELECT tokens, array_to_string(tokens, ',')
+FROM (SELECT piece, arg_min(tokens, len(tokens)) AS tokens FROM state GROUP BY piece)
+ORDER BY piece
 """
 
 # For long pieces: all places of the lowest pair in one step. This gives the same tokens unless the
@@ -72,13 +78,11 @@ WITH RECURSIVE state(piece, tokens) USING KEY (piece) AS (
     WHERE (piece, p.place - 1) NOT IN (SELECT (piece, place) FROM chosen)
     GROUP BY piece)
 )
-SELECT tokens FROM state ORDER BY piece
+SELECT tokens, array_to_string(tokens, ',') FROM state ORDER BY piece
 """
 
 DECODE = """
-SELECT row, list(bytes ORDER BY place) AS parts
-FROM tokens JOIN vocabulary USING (token)
-GROUP BY row ORDER BY row
+SELECT list(coalesce(bytes, ''::BLOB) ORDER BY place) FROM encoded LEFT JOIN vocabulary USING (token)
 """
 
 
@@ -88,15 +92,29 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(number) for token, number in (line.split() for line in lines if line.strip())}
 
 
+def groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Whole texts in groups of limited size; a longer text is a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > GROUP_CHARACTERS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 class Tokenizer:
     """Encodes and decodes with one vocabulary, in an in-memory database of its own."""
 
     def __init__(self, vocabulary: dict[bytes, int]):
         self.vocabulary = vocabulary
+        self.spelled = {number: token for token, number in vocabulary.items()}
         self.pieces = regex.compile(PIECE_PATTERN)
         self.byte_tokens = np.array([vocabulary[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.known: dict[str, bytes] = {}
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.known: dict[str, tuple[bytes, str, bytes]] = {}
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [
             (vocabulary[token[:i]] << 32 | vocabulary[token[i:]], merged)
             for token, merged in vocabulary.items()
@@ -113,62 +131,65 @@ class Tokenizer:
         self.database.unregister("given")
 
     def _learn(self, pieces: list[str]) -> None:
-        """Add the tokens of new pieces, as 4-byte numbers, to the known ones."""
+        """Encode new pieces, decode their ids, and remember the ids as 4-byte and as decimal numbers, and the bytes."""
         raw = [piece.encode() for piece in pieces]
         ends = np.cumsum([0, *map(len, raw)]).astype(np.int32)
         tokens = pa.array(self.byte_tokens[np.frombuffer(b"".join(raw), dtype=np.uint8)])
         self.database.register("start", pa.table({"piece": np.arange(len(raw)), "tokens": pa.ListArray.from_arrays(ends, tokens)}))
         query = ENCODE_LONG if len(raw[0]) > LONG_PIECE else ENCODE
-        found = self.database.sql(query).to_arrow_table().column(0).combine_chunks()
-        packed = found.flatten().to_numpy().astype(np.int32).tobytes()
-        ends = (4 * np.cumsum([0, *found.value_lengths().to_pylist()])).tolist()
-        self.known |= {piece: packed[low:high] for piece, low, high in zip(pieces, ends, ends[1:])}
-
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        found, numbers = self.database.sql(query).to_arrow_table().combine_chunks().columns
+        found = found.combine_chunks()
+        ends = 4 * np.cumsum([0, *found.value_lengths().to_pylist()])
+        packed = _slices(found.flatten().to_numpy().astype(np.int32), ends)
+        self.known |= zip(pieces, zip(packed, numbers.to_pylist(), self.decode(found)))
+
+    def _encode_group(self, texts: list[str]) -> list[list[tuple[bytes, str, bytes]]]:
+        """What is known of each piece of each text."""
         cut = [self.pieces.findall(text) for text in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known = {}
         new = {piece for pieces in cut for piece in pieces if piece not in self.known}
-        whole = {piece: np.int32(token).tobytes() for piece in new if (token := self.vocabulary.get(piece.encode())) is not None}
-        self.known |= whole
-        size = lambda piece: len(piece.encode()) > LONG_PIECE
+        whole = {piece: token for piece in new if (token := self.vocabulary.get(piece.encode())) is not None}
+        self.known |= {piece: (np.int32(token).tobytes(), str(token), self.spelled[token]) for piece, token in whole.items()}
+        is_long = lambda piece: len(piece.encode()) > LONG_PIECE
         for long in (False, True):
-            if pieces := [piece for piece in new if piece not in whole and size(piece) == long]:
+            if pieces := [piece for piece in new if piece not in whole and is_long(piece) == long]:
                 self._learn(pieces)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        return [list(map(self.known.__getitem__, pieces)) for pieces in cut]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The token ids of each whole text, without special tokens."""
-        packed, group, size = [], [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size > GROUP_CHARACTERS:
-                packed += self._encode_group(group)
-                group, size = [], 0
-        return [np.frombuffer(ids, dtype=np.int32) for ids in packed + self._encode_group(group)]
-
-    def decode(self, rows: list[np.ndarray]) -> list[bytes]:
+        encoded = (pieces for group in groups(texts) for pieces in self._encode_group(group))
+        return [np.frombuffer(b"".join([ids for ids, _, _ in pieces]), dtype=np.int32) for pieces in encoded]
+
+    def round_trip(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
+        """Encode each text and decode its ids: the number of ids, their digest and that of the decoded bytes."""
+        for group in groups(texts):
+            for pieces in self._encode_group(group):
+                numbers = ",".join([decimals for _, decimals, _ in pieces])
+                decoded = b"".join([part for _, _, part in pieces])
+                yield numbers.count(",") + bool(numbers), hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+    def decode(self, rows: pa.ListArray) -> list[bytes]:
         """The bytes of each row of token ids; ids outside the vocabulary stand for no bytes."""
-        decoded = [b""] * len(rows)
-        first = 0
+        tokens, ends = rows.flatten(), np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+        decoded, first = [], 0
         while first < len(rows):
-            stop, size = first + 1, len(rows[first])
-            while stop < len(rows) and size + len(rows[stop]) <= GROUP_TOKENS:
-                size += len(rows[stop])
-                stop += 1
-            lengths = [len(row) for row in rows[first:stop]]
-            tokens = np.concatenate(rows[first:stop]).astype(np.int32)
-            self.database.register("tokens", pa.table({"row": np.repeat(np.arange(first, stop), lengths), "place": np.arange(size), "token": tokens}))
-            for batch in self.database.sql(DECODE).to_arrow_table().to_batches():
-                parts = batch.column(1)
-                data, edges = parts.values.buffers()[2], np.frombuffer(parts.values.buffers()[1], dtype=np.int32)[parts.values.offset :]
-                for row, low, high in zip(batch.column(0).to_pylist(), parts.offsets.to_pylist(), parts.offsets.to_pylist()[1:]):
-                    decoded[row] = data[int(edges[low]) : int(edges[high])].to_pybytes()
+            stop = max(first + 1, int(np.searchsorted(ends, ends[first] + GROUP_TOKENS, "right")) - 1)
+            low, size = int(ends[first]), int(ends[stop] - ends[first])
+            self.database.register("encoded", pa.table({"place": np.arange(size), "token": tokens.slice(low, size)}))
+            parts = self.database.sql(DECODE).to_arrow_table().column(0).combine_chunks().flatten().cast(pa.large_binary())
+            edges = np.frombuffer(parts.buffers()[1], dtype=np.int64)[parts.offset :] if size else np.zeros(1, np.int64)
+            decoded += _slices(np.frombuffer(parts.buffers()[2] or b"", dtype=np.uint8), edges[ends[first : stop + 1] - low])
             first = stop
         return decoded
 
 
+def _slices(data: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The data's bytes between each two neighbouring ends."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]).to_pylist()
+
+
 _tokenizers: dict[int, Tokenizer] = {}
 
 
@@ -193,7 +214,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            rows = _tokenizer(vocabulary.value).encode(texts.fill_null("").to_pylist())
+            rows = _tokenizer(vocabulary.value).encode(strings(texts))
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
@@ -205,24 +226,31 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
-            values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-            return pa.array(_tokenizer(vocabulary.value).decode([values[a:b] for a, b in zip(ends, ends[1:])]), pa.binary())
+            return pa.array(_tokenizer(vocabulary.value).decode(rows), pa.binary())
 
         return decoded.asNondeterministic()(ids)
 
+    def round_trip(self, text: str | Column) -> Column:
+        """Encode each whole text and decode its ids.
+
+        Returns a struct of the number of ids and of two SHA-256 digests: of the decimal ids
+        joined by commas, and of the decoded bytes.
+        """
+        vocabulary = self.vocabulary
+
+        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def checked(texts: pa.Array) -> pa.Array:
+            rows = [*zip(*_tokenizer(vocabulary.value).round_trip(strings(texts)))] or [(), (), ()]
+            return pa.StructArray.from_arrays(
+                [pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.string())],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            )
 
-def token_digest(ids: str) -> Column:
-    """SHA-256 of the decimal ids joined by commas."""
-    return F.sha2(F.array_join(F.col(ids).cast("array<string>"), ","), 256)
+        return checked.asNondeterministic()(text)
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
     """Every document's token count and digests of its ids and of the bytes they decode to."""
-    bpe = ByteBpe(spark, vocabulary_path)
-    encoded = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode("ids").alias("decoded")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        token_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    text_batches(spark)
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return documents.select("doc_id", ByteBpe(spark, vocabulary_path).round_trip("text").alias("tokens")).select("doc_id", "tokens.*")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlens.llm.storage import stored
+from cdrlens.llm.storage import stored, text_batches
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
@@ -202,6 +202,7 @@ def benchmark_hits(
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words and which benchmark items it shares."""
+    text_batches(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return benchmark_hits(documents, "text", benchmark, "item_id", "text", keep=["doc_id"]).select(

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlens.llm.storage import text_batches
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -245,6 +247,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels of both kinds the line labeller calls every line content, so only the base rules
     reject documents.
     """
+    text_batches(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labeller = train_labeller(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     return documents.select("doc_id", line_quality("text", labeller).alias("result")).select("doc_id", "result.*")

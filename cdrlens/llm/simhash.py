@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrlens.llm.components import components
-from cdrlens.llm.storage import stored
+from cdrlens.llm.storage import stored, text_batches
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -216,6 +216,7 @@ def near_duplicates(
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, as 16 hex digits, and the smallest ``doc_id`` of its near-duplicates."""
+    text_batches(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     return near_duplicates(documents, "doc_id", "text").select(
         F.col("key").alias("doc_id"),

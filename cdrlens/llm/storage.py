@@ -1,11 +1,16 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and whole texts in Python workers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from cdrlens.session import run_dir
 
+BATCH_BYTES = 8 << 20
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` to a new folder of this run and read it back.
@@ -16,3 +21,13 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = run_dir(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of about ``BATCH_BYTES``, so that they need little memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def strings(texts: pa.Array) -> Iterator[str]:
+    """Each text in turn, null as the empty text, without a copy of the whole batch."""
+    return (text.as_py() or "" for text in texts)

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlens.llm.byte_bpe import ByteBpe, token_digest
+from cdrlens.llm.byte_bpe import ByteBpe
 from cdrlens.llm.decontamination import benchmark_hits
 from cdrlens.llm.line_dedup import drop_site_boilerplate
 from cdrlens.llm.line_quality import line_quality, train_labeller
 from cdrlens.llm.simhash import near_duplicates
-from cdrlens.llm.storage import stored
+from cdrlens.llm.storage import stored, text_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject; the line labeller learns from ``labels``."""
+    text_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     labeller = train_labeller(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
     document = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("document")
@@ -51,18 +52,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document and check that its tokens decode to its text."""
+    """Every document's token ids, and whether they decode to its text (a null text to no bytes)."""
+    text_batches(spark)
     bpe = ByteBpe(spark)
-    encoded = docs.select("doc_id", "lang", "source", F.sha2("text", 256).alias("text_sha256"), bpe.encode("text").alias("ids"))
-    return encoded.select("*", F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256")).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        token_digest("ids").alias("ids_sha256"),
-        "decoded_sha256",
-        (F.coalesce("text_sha256", F.sha2(F.lit(""), 256)) == F.col("decoded_sha256")).alias("round_trip"),
+    encoded = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), bpe.encode("text").alias("ids"))
+    decoded = encoded.select("*", F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+    return decoded.select(
+        "doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.col("text_sha256") == F.col("decoded_sha256")).alias("round_trip")
     )
 
 

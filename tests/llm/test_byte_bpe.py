@@ -1,6 +1,8 @@
+import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -35,6 +37,10 @@ def test_tokens_equal_a_public_tokenizer_and_decode_to_the_text(spark, public):
     expected = texts + ["", texts[3]]
     assert [list(r["tokens"]) for r in rows] == [public.encode_ordinary(t) for t in expected]
     assert [bytes(r["back"]).decode() for r in rows] == expected
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    checked = [tuple(r["c"]) for r in table.orderBy("doc_id").select(bpe.round_trip("text").alias("c")).collect()]
+    ids = [public.encode_ordinary(t) for t in expected]
+    assert checked == [(len(i), digest(",".join(map(str, i)).encode()), digest(t.encode())) for i, t in zip(ids, expected)]
     assert table.limit(0).select(bpe.encode("text").alias("t")).select(bpe.decode("t")).count() == 0
 
 
@@ -53,4 +59,4 @@ def test_groups_and_forgotten_pieces_do_not_change_results(vocabulary, public, m
     tokenizer = byte_bpe.Tokenizer(vocabulary)
     found = tokenizer.encode(texts)
     assert [row.tolist() for row in found] == [public.encode_ordinary(t) for t in texts]
-    assert [row.decode() for row in tokenizer.decode(found)] == texts
+    assert [row.decode() for row in tokenizer.decode(pa.array(found, pa.list_(pa.int32())))] == texts
