@@ -162,13 +162,14 @@ class Tokenizer:
         encoded = (pieces for group in groups(texts) for pieces in self._encode_group(group))
         return [np.frombuffer(b"".join([ids for ids, _, _ in pieces]), dtype=np.int32) for pieces in encoded]
 
-    def round_trip(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
-        """Encode each text and decode its ids: the number of ids, their digest and that of the decoded bytes."""
+    def round_trip(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str, np.ndarray]]:
+        """Encode each text and decode its ids: the number of ids, their digest, that of the decoded bytes, and the ids."""
         for group in groups(texts):
             for pieces in self._encode_group(group):
+                ids = np.frombuffer(b"".join([packed for packed, _, _ in pieces]), dtype=np.int32)
                 numbers = ",".join([decimals for _, decimals, _ in pieces])
                 decoded = b"".join([part for _, _, part in pieces])
-                yield numbers.count(",") + bool(numbers), hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+                yield len(ids), hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids
 
     def decode(self, rows: pa.ListArray) -> list[bytes]:
         """The bytes of each row of token ids; ids outside the vocabulary stand for no bytes."""
@@ -214,9 +215,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            rows = _tokenizer(vocabulary.value).encode(strings(texts))
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+            return _lists(_tokenizer(vocabulary.value).encode(strings(texts)))
 
         return encoded.asNondeterministic()(text)
 
@@ -230,25 +229,30 @@ class ByteBpe:
 
         return decoded.asNondeterministic()(ids)
 
-    def round_trip(self, text: str | Column) -> Column:
-        """Encode each whole text and decode its ids.
+    def round_trip(self, text: str | Column, with_ids: bool = False) -> Column:
+        """Encode each whole text and decode its ids, in one pass.
 
         Returns a struct of the number of ids and of two SHA-256 digests: of the decimal ids
-        joined by commas, and of the decoded bytes.
+        joined by commas, and of the decoded bytes. ``with_ids`` adds the ids themselves.
         """
         vocabulary = self.vocabulary
+        names = ["n_tokens", "ids_sha256", "decoded_sha256", "ids"][: 3 + with_ids]
+        kinds = ["long", "string", "string", "array<int>"]
 
-        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in zip(names, kinds)))
         def checked(texts: pa.Array) -> pa.Array:
-            rows = [*zip(*_tokenizer(vocabulary.value).round_trip(strings(texts)))] or [(), (), ()]
-            return pa.StructArray.from_arrays(
-                [pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.string())],
-                ["n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            counts, numbers, decoded, ids = [*zip(*_tokenizer(vocabulary.value).round_trip(strings(texts)))] or [()] * 4
+            columns = [pa.array(counts, pa.int64()), pa.array(numbers, pa.string()), pa.array(decoded, pa.string())]
+            return pa.StructArray.from_arrays(columns + [_lists(ids)] * with_ids, names)
 
         return checked.asNondeterministic()(text)
 
 
+def _lists(rows: Iterable[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+
+
 def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
     """Every document's token count and digests of its ids and of the bytes they decode to."""
     text_batches(spark)
