@@ -54,12 +54,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, and whether they decode to its text (a null text to no bytes)."""
     text_batches(spark)
-    bpe = ByteBpe(spark)
-    encoded = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), bpe.encode("text").alias("ids"))
-    decoded = encoded.select("*", F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
-    return decoded.select(
-        "doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.col("text_sha256") == F.col("decoded_sha256")).alias("round_trip")
-    )
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    encoded = docs.select("doc_id", "lang", "source", digest, ByteBpe(spark).round_trip("text", with_ids=True).alias("tokens"))
+    round_trip = (F.col("text_sha256") == F.col("tokens.decoded_sha256")).alias("round_trip")
+    return encoded.select("doc_id", "lang", "source", "tokens.n_tokens", "tokens.ids", "tokens.ids_sha256", round_trip)
 
 
 STAGES = [
