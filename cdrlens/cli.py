@@ -182,8 +182,8 @@ def main(argv: list[str] | None = None) -> int:
     try:
         return args.run(args)
     except QualityGateError as e:
-        print(f"[QUALITY GATE] {e}", file=sys.stderr)
+        print(f"The delivery was held back: {e}", file=sys.stderr)
         return 1
     except (NoInputError, NoRowsError) as e:
-        print(f"[ERROR] {e}", file=sys.stderr)
+        print(f"The job stopped: {e}", file=sys.stderr)
         return 2

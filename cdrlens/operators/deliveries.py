@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cdrlens.operators.records import NoInputError, typed_records_sql
 from cdrlens.schema import DELIVERY_NAME_PATTERN, RECORD_COLUMNS
+from cdrlens.session import stored
 
 
 def file_name(path: str = "file_path"):
@@ -79,16 +80,12 @@ def late_records_by_delivery(records: DataFrame, lateness_hours: int = 24) -> Da
     """Per delivery named with its time: records, timed records, records timed more than
     ``lateness_hours`` before the delivery, records timed after it, and the largest lag.
 
-    The delivery time is read from the name once per distinct delivery (a small table
-    the planner broadcasts), not once per record; then one grouped pass, whose partial
-    aggregation keeps a large delivery to one row per task.
+    One grouped pass; its partial aggregation keeps a large delivery to one row per task.
     """
-    names = records.select("delivery").distinct()
-    times = names.select("delivery", delivery_time().alias("_delivered")).where(F.col("_delivered").isNotNull())
+    named = records.withColumn("_delivered", delivery_time()).where(F.col("_delivered").isNotNull())
     lag_seconds = F.unix_seconds(F.col("_delivered")) - F.unix_seconds(F.col("timestamp"))
     return (
-        records.join(times, "delivery")
-        .groupBy("delivery")
+        named.groupBy("delivery")
         .agg(
             F.count(F.lit(1)).cast("long").alias("records"),
             F.count("timestamp").cast("long").alias("timed"),
@@ -100,27 +97,30 @@ def late_records_by_delivery(records: DataFrame, lateness_hours: int = 24) -> Da
 
 
 def resent_lines(raw: DataFrame) -> DataFrame:
-    """Lines of resend files ('resend_*') and how many lines of other deliveries carry
-    exactly the same eight cells (nulls equal), with the first such delivery by name.
+    """Lines of resend files ('resend_*') and how many lines of other files carry exactly the
+    same eight cells (nulls equal), with the first such file by name.
 
-    The other deliveries are first aggregated per distinct record (partial
-    aggregation folds copies map-side), so each resend line meets at most one row:
-    no pairs are formed, however many copies a record has.
+    Only records whose call_id occurs in a resend file are compared. They are first counted per
+    distinct record and file, so each resent line meets one row, however many copies there are.
     """
-    record = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
-    is_resend = file_name("delivery").startswith("resend_")
-    resend = raw.where(is_resend).select("delivery", "line_no", record.alias("_record"))
-    others = (
-        raw.where(~is_resend)
-        .groupBy(record.alias("_copy"))
-        .agg(F.count(F.lit(1)).alias("_copies"), F.min("delivery").alias("first_copy_in"))
+    record = F.struct(*[F.col(c) for c in RECORD_COLUMNS]).alias("_record")
+    resend = raw.where(file_name("delivery").startswith("resend_"))
+    ids = stored(resend.select(F.col("call_id").alias("_id")).distinct(), "resent-ids")
+    holders = (
+        raw.join(ids, raw["call_id"].eqNullSafe(ids["_id"]), "left_semi")
+        .groupBy(record, "delivery")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("_record").alias("_copy"))
+        .agg(F.collect_list(F.struct("delivery", "n")).alias("_holders"))
     )
-    matched = resend.join(others, resend["_record"].eqNullSafe(others["_copy"]), "left")
-    return matched.select(
+    lines = resend.select("delivery", "line_no", record)
+    matched = lines.join(holders, lines["_record"].eqNullSafe(holders["_copy"]), "left")
+    others = F.filter("_holders", lambda h: h["delivery"] != F.col("delivery"))
+    return matched.select("delivery", "line_no", others.alias("_others")).select(
         "delivery",
         "line_no",
-        F.coalesce(F.col("_copies"), F.lit(0)).cast("long").alias("copies"),
-        "first_copy_in",
+        F.aggregate("_others", F.lit(0).cast("long"), lambda total, h: total + h["n"]).alias("copies"),
+        F.array_min(F.transform("_others", lambda h: h["delivery"])).alias("first_copy_in"),
     )
 
 
@@ -138,10 +138,9 @@ GROUP BY delivery
 """.replace("__TYPED__", typed_records_sql("cdr_raw"))
 
 RESENT_LINES_SQL = r"""
-WITH r AS (SELECT * FROM cdr_raw WHERE starts_with(regexp_extract(delivery, '[^/]*$'), 'resend_')),
-o AS (SELECT * FROM cdr_raw WHERE NOT starts_with(regexp_extract(delivery, '[^/]*$'), 'resend_'))
+WITH r AS (SELECT * FROM cdr_raw WHERE starts_with(regexp_extract(delivery, '[^/]*$'), 'resend_'))
 SELECT r.delivery, r.line_no, count(o.delivery)::BIGINT AS copies, min(o.delivery) AS first_copy_in
-FROM r LEFT JOIN o ON r.call_id IS NOT DISTINCT FROM o.call_id AND r.caller_num IS NOT DISTINCT FROM o.caller_num
+FROM r LEFT JOIN cdr_raw o ON r.delivery <> o.delivery AND r.call_id IS NOT DISTINCT FROM o.call_id AND r.caller_num IS NOT DISTINCT FROM o.caller_num
   AND r.receiver_num IS NOT DISTINCT FROM o.receiver_num AND r.call_type IS NOT DISTINCT FROM o.call_type
   AND r.duration_sec IS NOT DISTINCT FROM o.duration_sec AND r."timestamp" IS NOT DISTINCT FROM o."timestamp"
   AND r.tower_id IS NOT DISTINCT FROM o.tower_id AND r.signal_strength IS NOT DISTINCT FROM o.signal_strength

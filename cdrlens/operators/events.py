@@ -17,7 +17,8 @@ from cdrlens.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
 # Event and call times are written with microseconds and no zone.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -27,8 +28,11 @@ DECODED_COLUMNS = ["kafka_partition", "kafka_offset", *EVENT_FIELDS, "event_time
 def _parsed(messages: DataFrame) -> DataFrame:
     """Messages with the JSON value parsed; keeps the message columns."""
     text = F.col("value").cast("string")
+    # A parser stops at the end of the first object; as a list, text after it shows.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
+    one_object = (F.size(listed) == 1) & listed[0].isNotNull()
     return messages.withColumn("_raw_value", text).withColumn(
-        "_event", F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+        "_event", F.when(one_object, F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))
     )
 
 

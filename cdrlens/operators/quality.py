@@ -223,11 +223,10 @@ def landing_schema_audit(listing: DataFrame) -> DataFrame:
 
 
 def _suite_counts() -> list[Column]:
-    """All row counts of the default suite, computed together in one pass."""
+    """All row counts of the default suite but the repeated ids, computed together in one pass."""
     return [
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         *[_count(null_in(c)).alias(f"null_{c}") for c in RECORD_COLUMNS],
-        _duplicates().alias("n_duplicates"),
         _count(bad_caller()).alias("n_bad_caller"),
         _count(bad_receiver()).alias("n_bad_receiver"),
         _count(bad_call_type()).alias("n_bad_type"),
@@ -257,7 +256,7 @@ def _suite_rows(has: dict[str, Column], schema_missing: Column, null_only_presen
         status = F.when(skip, F.lit("SKIP")).otherwise(_status(violations))
         msg = F.when(
             skip,
-            F.concat(F.lit("skipped: column missing from the header: "), F.lit(", ".join(cols))),
+            F.concat(F.lit("not checked, no header has "), F.lit(" and ".join(cols) if len(cols) < 3 else "any record column")),
         ).otherwise(message)
         return F.struct(
             F.lit(order).cast("int").alias("check_order"),
@@ -281,34 +280,34 @@ def _suite_rows(has: dict[str, Column], schema_missing: Column, null_only_presen
     for order, (name, cols) in enumerate(DEFAULT_CHECKS, start=1):
         if name == "Schema":
             v = schema_n
-            m = F.when(v > 0, F.concat(F.lit("missing columns: "), F.array_join(schema_missing, ", "))).otherwise(
-                F.lit("all required columns present")
+            m = F.when(v > 0, F.concat(F.lit("headers without "), F.array_join(schema_missing, ", "))).otherwise(
+                F.lit("each header names the eight record columns")
             )
         elif name == "NULL Check":
             v = null_total
-            m = F.when(v > 0, F.concat(F.lit("NULL values found: "), null_detail)).otherwise(
-                F.lit("no NULL values found")
+            m = F.when(v > 0, F.concat(F.lit("empty cells by column: "), null_detail)).otherwise(
+                F.lit("every cell is filled")
             )
         elif name == "Uniqueness":
             v = n("n_duplicates")
-            m = F.concat(v.cast("string"), F.lit(" duplicate call_ids"))
+            m = F.concat(v.cast("string"), F.lit(" records reuse the call_id of another"))
         elif name == "Phone Format":
             v = phone
             m = F.concat(
-                F.lit("invalid caller: "),
+                F.lit("not +947 and eight digits: caller_num "),
                 n("n_bad_caller").cast("string"),
-                F.lit(", invalid receiver: "),
+                F.lit(", receiver_num "),
                 n("n_bad_receiver").cast("string"),
             )
         elif name == "Call Type":
             v = n("n_bad_type")
-            m = F.concat(v.cast("string"), F.lit(" invalid call types"))
+            m = F.concat(v.cast("string"), F.lit(" records are neither VOICE, SMS nor DATA"))
         elif name == "Duration":
             v = n("n_bad_duration")
-            m = F.concat(v.cast("string"), F.lit(" out-of-range durations"))
+            m = F.concat(v.cast("string"), F.lit(" records last no whole number of seconds up to 7200"))
         else:
             v = n("n_bad_signal")
-            m = F.concat(v.cast("string"), F.lit(" out-of-range signal strengths"))
+            m = F.concat(v.cast("string"), F.lit(" records rate the signal outside 1 to 5"))
         rows.append(row(order, name, cols, v, m))
     return F.array(*rows)
 
@@ -330,8 +329,8 @@ def _all(cols) -> Column:
 def quality_results(raw: DataFrame, listing: DataFrame) -> DataFrame:
     """The seven default checks over all given records and CSV headers.
 
-    The row counts come from one aggregation over the records (the uniqueness count
-    adds one shuffle on call_id); the header flags come from one aggregation over
+    The row counts come from one aggregation over the records. Repeated ids are counted apart, so
+    that only ``call_id`` is shuffled for them. The header flags come from one aggregation over
     the landing listing and are attached as scalar subqueries, so no join is planned.
     A check whose column no header has is 'SKIP' with null violations.
     """
@@ -348,7 +347,8 @@ def quality_results(raw: DataFrame, listing: DataFrame) -> DataFrame:
             ).alias("schema_missing"),
         )
     ).scalar()
-    counts = raw.agg(*_suite_counts()).select("*", header_flags.alias("hdr"))
+    duplicates = raw.agg(_duplicates()).scalar()
+    counts = raw.agg(*_suite_counts()).select("*", duplicates.alias("n_duplicates"), header_flags.alias("hdr"))
     has = {c: F.col("hdr")[f"has_{c}"] for c in RECORD_COLUMNS}
     return counts.select(
         F.inline(_suite_rows(has, F.col("hdr")["schema_missing"], null_only_present=False))
@@ -362,9 +362,11 @@ def per_delivery_quality(raw: DataFrame, listing: DataFrame) -> DataFrame:
     delivery), then joined to the file listing, so a file with no data lines still
     gets its rows and a header lacking a column gets 'SKIP' for that column's checks.
     """
-    counts = raw.groupBy(F.col("delivery").alias("file_path")).agg(*_suite_counts())
+    by_file = F.col("delivery").alias("file_path")
+    counts = raw.groupBy(by_file).agg(*_suite_counts())
+    duplicates = raw.groupBy(by_file).agg(_duplicates().alias("n_duplicates"))
     files = csv_headers(listing)
-    joined = files.join(counts, "file_path", "left")
+    joined = files.join(counts, "file_path", "left").join(duplicates, "file_path", "left")
     has = {c: F.array_contains("names", c) for c in RECORD_COLUMNS}
     schema_missing = F.filter(_required(), lambda x: ~F.array_contains(F.col("names"), x))
     return joined.select(
@@ -522,12 +524,15 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 def duplicate_call_ids(raw: DataFrame) -> DataFrame:
     """Call ids on two or more records: how often, in how many deliveries, and whether the copies agree.
 
-    Copies agree when the smallest and largest row (as a struct of the eight record
+    Repeated ids are found from the ids alone; only their records are then compared. Copies agree
+    when the smallest and largest row (as a struct of the eight record
     columns) are equal, nulls counting as equal; this needs no per-id collection.
     """
     record = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
+    known = raw.where(F.col("call_id").isNotNull())
+    repeated = known.groupBy("call_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
-        raw.where(F.col("call_id").isNotNull())
+        known.join(repeated, "call_id", "left_semi")
         .groupBy("call_id")
         .agg(
             F.count(F.lit(1)).cast("long").alias("occurrences"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cdrlens.operators.reports import billable_minutes, billing_measures, network_measures
 from cdrlens.schema import REPORT_TRIGGER, VOICE, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from cdrlens.session import stored
 
 TIME = "event_timestamp"
 
@@ -59,6 +60,11 @@ def network_columns() -> list[Column]:
     ]
 
 
+def report_input(events: DataFrame, report: str) -> DataFrame:
+    """Events that count for the 'billing' or the 'network' report."""
+    return billing_input(events) if report == "billing" else network_input(events)
+
+
 def windowed_billing(events: DataFrame, size: str = WINDOW_SIZE, slide: str | None = WINDOW_SLIDE) -> DataFrame:
     """Voice billing per window and caller over all events with an event time, none dropped.
 
@@ -146,7 +152,7 @@ def replay_windows(
 
     ``events`` are decoded events with a ``batch_col`` micro-batch number.
     """
-    counted = billing_input(events) if report == "billing" else network_input(events)
+    counted = report_input(events, report)
     pairs = _expanded(counted, batch_col, delay, size, slide).where(~F.col("_late"))
     key, measures, columns = (
         ("caller_num", billing_measures(), billing_columns())
@@ -175,7 +181,7 @@ def late_drops(
     slide boundary after its time, so the number it loses to a watermark is plain
     arithmetic on the event; no window expansion or per-event grouping is needed.
     """
-    counted = billing_input(events) if report == "billing" else network_input(events)
+    counted = report_input(events, report)
     slide_us = _interval_seconds(slide or size) * 1_000_000
     per_event = _interval_seconds(size) // _interval_seconds(slide or size)
     t = F.unix_micros(F.col(TIME))
@@ -216,10 +222,13 @@ def late_drops_by_report(
     )
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     delay_expr = F.expr(f"INTERVAL {delay}")
-    marks = per_batch.select(
-        batch_col,
-        (F.max("_billing_max").over(earlier) - delay_expr).alias("_billing_wm"),
-        (F.max("_network_max").over(earlier) - delay_expr).alias("_network_wm"),
+    marks = stored(
+        per_batch.select(
+            batch_col,
+            (F.max("_billing_max").over(earlier) - delay_expr).alias("_billing_wm"),
+            (F.max("_network_max").over(earlier) - delay_expr).alias("_network_wm"),
+        ),
+        "watermarks",
     )
     slide_us = _interval_seconds(slide or size) * 1_000_000
     per_event = _interval_seconds(size) // _interval_seconds(slide or size)
@@ -283,10 +292,13 @@ def batch_progress(
     )
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     delay_expr = F.expr(f"INTERVAL {delay}")
-    marks = per_batch.select(
-        batch_col,
-        (F.max("_billing_max").over(earlier) - delay_expr).alias("_billing_wm"),
-        (F.max("_network_max").over(earlier) - delay_expr).alias("_network_wm"),
+    marks = stored(
+        per_batch.select(
+            batch_col,
+            (F.max("_billing_max").over(earlier) - delay_expr).alias("_billing_wm"),
+            (F.max("_network_max").over(earlier) - delay_expr).alias("_network_wm"),
+        ),
+        "watermarks",
     )
     slide_us = _interval_seconds(slide or size) * 1_000_000
     per_event = _interval_seconds(size) // _interval_seconds(slide or size)

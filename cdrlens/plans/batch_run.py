@@ -90,21 +90,19 @@ class RunFolders:
 # ---------------------------------------------------------------- quality report
 
 
-def text_report(rows: list, run_time: dt.datetime, source: str) -> str:
-    """The human-readable quality report of one run."""
-    stamp = run_time.strftime("%Y%m%d_%H%M%S")
-    status = rows[0]["run_status"] if rows else "FAILED"
-    lines = [
-        f"Data Quality Report - {stamp}",
-        "=" * 60,
-        f"File: {source}",
-        f"Status: {status}",
-        f"Total Checks: {len(rows)}",
-        "",
-        "Detailed Results:",
-        "-" * 60,
-    ]
-    lines += [f"{r['status']}: {r['check_name']} - {r['message']}" for r in rows]
+def utc(time: dt.datetime) -> dt.datetime:
+    """A time without zone is UTC; said so, it is stored right wherever the job runs."""
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
+def text_report(rows: list[dict], run_time: dt.datetime, source: str) -> str:
+    """One run's report for readers: the verdict first, then the checks with violations, then the rest."""
+    broken = [r for r in rows if r["status"] != "PASS"]
+    verdict = f"{len(broken)} of {len(rows)} checks did not pass" if broken else f"all {len(rows)} checks passed"
+    lines = [f"{source}, checked {utc(run_time):%Y-%m-%d %H:%M:%S} UTC: {verdict}"]
+    for row in broken + [r for r in rows if r["status"] == "PASS"]:
+        count = "-" if row["violations"] is None else row["violations"]
+        lines.append(f"{row['status']:<5}{count:>12}  {row['check_name']:<16}{row['message']}")
     return "\n".join(lines) + "\n"
 
 
@@ -121,7 +119,7 @@ def write_quality_report(
     checked = results.collect()
     status = "PASSED" if checked and all(r["status"] == "PASS" for r in checked) else "FAILED"
     rows = [
-        (run_time, source, status, r["check_name"], r["status"], r["violations"], r["message"]) for r in checked
+        (utc(run_time), source, status, r["check_name"], r["status"], r["violations"], r["message"]) for r in checked
     ]
     appended = spark.createDataFrame(rows, HISTORY_SCHEMA)
     appended.write.mode("append").parquet(folders.quality_history)
@@ -145,13 +143,13 @@ def verify_outputs(
 ) -> DataFrame:
     """One row per report: committed by this run, schema as expected, rows read back.
 
-    A completion marker older than the run's start (to the second) does not count.
+    A completion marker older than the run's start does not count.
     Raises unless every report is committed and readable with its schema.
     """
     rows = []
     for report, path in folders.items():
         marker = marker_time_ms(spark, path)
-        committed = marker is not None and marker >= (run_start_ms // 1000) * 1000
+        committed = marker is not None and marker >= run_start_ms
         schema_ok, count = False, None
         try:
             back = read_report(spark, path)
@@ -185,7 +183,7 @@ def run_batch(
     metrics (null when the gate stayed closed). With ``raise_on_block`` a closed gate
     raises after the quality report is written, leaving earlier reports untouched.
     """
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = utc(run_time or dt.datetime.now(dt.timezone.utc))
     run_start_ms = int(time.time() * 1000)
     folders = RunFolders(out_root)
     if raw.isEmpty():

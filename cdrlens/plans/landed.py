@@ -22,8 +22,8 @@ from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
 from cdrlens.operators.records import NoInputError, NoRowsError
 from cdrlens.plans import batch_run as batch
-from cdrlens.schema import RECORD_COLUMNS
-from cdrlens.session import run_dir
+from cdrlens.schema import RECORD_COLUMNS, WINDOW_SLIDE
+from cdrlens.session import run_dir, shared_dir
 from cdrlens.sources import landing, reports, tables, topic
 from cdrlens.streaming import consumer
 
@@ -48,14 +48,29 @@ def voice_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.voice_calls(_typed(spark, data_dir))
 
 
+def _report_folders(spark: SparkSession) -> batch.RunFolders:
+    """The lasting folder of the reports and the quality history."""
+    return batch.RunFolders(f"{shared_dir(spark)}/reports")
+
+
 def billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Voice billing per caller over every landed record, gate off."""
-    return rep.billing_report(_typed(spark, data_dir))
+    """Voice billing per caller over every landed record, gate off.
+
+    Replaces the last written report and returns the new one, sorted.
+    """
+    folder = _report_folders(spark).billing
+    reports.write_report(rep.billing_report(_typed(spark, data_dir)), folder)
+    return reports.read_report(spark, folder).orderBy(*rep.billing_order())
 
 
 def network_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tower load and mean signal over every landed record, gate off."""
-    return rep.network_health(_typed(spark, data_dir))
+    """Tower load and mean signal over every landed record, gate off.
+
+    Replaces the last written report and returns the new one, sorted.
+    """
+    folder = _report_folders(spark).network
+    reports.write_report(rep.network_health(_typed(spark, data_dir)), folder)
+    return reports.read_report(spark, folder).orderBy(*rep.network_order())
 
 
 def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +264,14 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot be decoded or carry no usable event time, with a reason."""
-    return ev.rejected_events(_decoded(spark, data_dir))
+    """Messages that cannot be decoded or carry no usable event time, with a reason.
+
+    They are written to a dead-letter folder of this run and returned from it.
+    """
+    folder = f"{run_dir(spark, 'rejected_events')}/dead_letters"
+    rejected = ev.rejected_events(_decoded(spark, data_dir))
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def replay_deliveries_as_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,24 +313,40 @@ def _batched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(spark, data_dir).withColumn("batch_id", win.trigger_batches())
 
 
+def _streamed_windows(spark: SparkSession, data_dir: str, report: str, slide: str | None) -> DataFrame:
+    """Read the topic's files as a stream, append the report's closed windows, return them.
+
+    The watermark of each 30-second trigger is stored first: a stream that catches up takes
+    many triggers' messages at once and would drop fewer late events than the live report.
+    """
+    root = run_dir(spark, f"stream_{report}")
+    marks = win.batch_watermarks(win.report_input(_batched(spark, data_dir), report))
+    marks.write.parquet(f"{root}/watermarks")
+    messages = topic.read_message_files_stream(spark, _message_files(data_dir))
+    windows = consumer.backfilled_windows(messages, spark.read.parquet(f"{root}/watermarks"), report, slide)
+    query = consumer.append_to_parquet(windows, f"{root}/windows", f"{root}/checkpoint", available_now=True)
+    consumer.run_until_caught_up({report: query})
+    return spark.read.schema(windows.schema).parquet(f"{root}/windows")
+
+
 def stream_billing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the real-time billing report appends over the whole topic (sliding windows)."""
-    return win.replay_windows(_batched(spark, data_dir), "billing")
+    return _streamed_windows(spark, data_dir, "billing", WINDOW_SLIDE)
 
 
 def stream_network_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the real-time network report appends over the whole topic (sliding windows)."""
-    return win.replay_windows(_batched(spark, data_dir), "network")
+    return _streamed_windows(spark, data_dir, "network", WINDOW_SLIDE)
 
 
 def stream_tumbling_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the real-time billing report appends with tumbling windows."""
-    return win.replay_windows(_batched(spark, data_dir), "billing", slide=None)
+    return _streamed_windows(spark, data_dir, "billing", None)
 
 
 def stream_tumbling_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the real-time network report appends with tumbling windows."""
-    return win.replay_windows(_batched(spark, data_dir), "network", slide=None)
+    return _streamed_windows(spark, data_dir, "network", None)
 
 
 def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +381,7 @@ def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def _cdr_raw_path(data_dir: str) -> str:
@@ -401,8 +438,8 @@ def compacted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append this validation run's results to the quality report history."""
-    folders = batch.RunFolders(run_dir(spark, "quality_log"))
+    """Append this validation run's results to the lasting quality history; returns the appended rows."""
+    folders = _report_folders(spark)
     results = q.quality_results(tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir))
     return batch.write_quality_report(spark, results, folders, _now(), _cdr_raw_path(data_dir))
 
@@ -423,11 +460,11 @@ def _message_files(data_dir: str) -> str:
 
 
 def stream_cdr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the consumer's billing, network and dead-letter queries side by side over the
-    whole topic until caught up; one row per output with the rows it committed."""
+    """Run the consumer's billing, network, dead-letter and preview queries side by side over
+    the whole topic until caught up; one row per output folder with the rows it committed."""
     root = run_dir(spark, "stream_reports")
     messages = topic.read_message_files_stream(spark, _message_files(data_dir))
-    queries = consumer.start_reports(messages, root, dead_letters=True, available_now=True)
+    queries = consumer.start_reports(messages, root, dead_letters=True, with_preview=True, available_now=True)
     consumer.run_until_caught_up(queries)
     outputs = consumer.StreamOutputs(root)
     counts = [

@@ -9,12 +9,11 @@ Reading turns a landing folder into the two landed tables the jobs use:
   shift values into the wrong column, and nothing is type-inferred;
 - the listing (``file_path``, ``modified_at``, ``size_bytes``, ``header``).
 
-Line numbers come from two text scans: one builds a small per-split table (one row
-per split: line count, first position, header line), the other numbers every line
-locally within its split and adds the split's offset within its delivery. While the
-split table fits the broadcast threshold no line is shuffled; beyond it the lines
-are joined to it by a shuffle whose keys each hold one split. No delivery is ever
-read by a single task.
+The text is scanned once and stored with each line's file, split and position. Headers,
+line numbers and cells all come from that stored table, so they agree however Spark cuts the
+files into splits. A small per-split table (one row per split: line count, first position,
+header line) turns positions into line numbers. No delivery is ever read by a single task.
+A record is one line: cells with a line break are refused when a delivery is written.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from cdrlens.operators.records import NoInputError, NoRowsError
 from cdrlens.schema import CSV_TIMESTAMP_FORMAT, DELIVERY_NAME_FORMAT, RECORD_COLUMNS
-from cdrlens.session import use_utc
+from cdrlens.session import stored, use_utc
 
 # Row-group size of landed tables: the memory a reading task buffers.
 LANDED_ROW_GROUP_BYTES = str(32 * 1024 * 1024)
@@ -75,30 +74,18 @@ def _delivery_of(file_col: F.Column) -> F.Column:
 
 
 def _text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of the given files with their file, split start and a position that grows
-    with line order inside each split (stable when a task is retried)."""
+    """Lines of the given files, stored with their file, split start and a position that
+    grows with line order inside each split."""
     use_utc(spark)
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
+    # Spark gives file names URL-encoded, but for the plus sign.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    scan = spark.read.text(paths).select(
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("text"),
     )
-
-
-_SPLIT_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery", T.StringType()),
-        T.StructField("file", T.StringType()),
-        T.StructField("block", T.LongType()),
-        T.StructField("first_pos", T.LongType()),
-        T.StructField("has_header", T.IntegerType()),
-        T.StructField("data_before", T.LongType()),
-        T.StructField("header", T.StringType()),
-    ]
-)
-# Estimated bytes of one split row when deciding whether the split table is broadcast.
-_SPLIT_ROW_BYTES = 512
+    return stored(scan, "landing-text")
 
 
 def _split_table(scan: DataFrame) -> DataFrame:
@@ -113,7 +100,7 @@ def _split_table(scan: DataFrame) -> DataFrame:
     stats = stats.withColumn("delivery", _delivery_of(F.col("file")))
     heads = F.when(F.col("block") == 0, F.lit(1)).otherwise(F.lit(0))
     before = Window.partitionBy("delivery").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    return stats.select(
+    table = stats.select(
         "delivery",
         "file",
         "block",
@@ -122,33 +109,7 @@ def _split_table(scan: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("n") - heads).over(before), F.lit(0)).cast("long").alias("data_before"),
         F.when(F.col("block") == 0, F.col("first_text")).alias("header"),
     )
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760") or "10485760"
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    number = text.strip().lower().rstrip("bgkm")
-    unit = text.strip().lower()[len(number):] or "b"
-    return int(float(number) * units.get(unit, 1))
-
-
-def _splits(spark: SparkSession, scan: DataFrame) -> tuple[DataFrame, bool]:
-    """The split table, and whether it is small enough to broadcast.
-
-    The table has one row per input split, so it grows with the number of splits,
-    not lines. At most as many rows as fit the session's broadcast threshold are
-    fetched; when that is all of them, the table is kept on the driver and joined by
-    broadcast, so no line is shuffled. Otherwise the lines are joined to it by a
-    shuffle on (file, split), whose keys each hold one split's lines at most.
-    """
-    table = _split_table(scan)
-    limit = _broadcast_limit(spark)
-    max_rows = limit // _SPLIT_ROW_BYTES if limit > 0 else 0
-    if max_rows > 0:
-        rows = table.limit(max_rows + 1).collect()
-        if len(rows) <= max_rows:
-            return spark.createDataFrame(rows, _SPLIT_SCHEMA), True
-    return table, False
+    return stored(table, "landing-splits")
 
 
 def _numbered(
@@ -161,7 +122,7 @@ def _numbered(
     every line through the one line-to-split join.
     """
     scan = _text_scan(spark, paths)
-    splits, small = _splits(spark, scan)
+    splits = _split_table(scan)
     headers = splits.where(F.col("has_header") == 1).select("file", F.col("header").alias("text"))
     extra: list[str] = []
     side = splits.drop("header")
@@ -169,7 +130,7 @@ def _numbered(
         attached = per_file(headers)
         extra = [c for c in attached.columns if c != "file"]
         side = side.join(attached, "file", "left")
-    joined = scan.join(F.broadcast(side) if small else side, ["file", "block"])
+    joined = scan.join(side, ["file", "block"])
     index = F.col("pos") - F.col("first_pos")
     is_header = (F.col("has_header") == 1) & (index == 0)
     line_no = F.when(is_header, F.lit(0)).otherwise(F.col("data_before") + index - F.col("has_header") + 1)
@@ -188,7 +149,7 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The first line of every file (and part file): ``file``, ``text``."""
-    return _splits(spark, _text_scan(spark, paths))[0].where(F.col("has_header") == 1).select(
+    return _split_table(_text_scan(spark, paths)).where(F.col("has_header") == 1).select(
         "file", F.col("header").alias("text")
     )
 
@@ -263,17 +224,18 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     File-system metadata only; a delivery folder counts once, with its newest part's
     time and the sum of its parts' sizes.
     """
-    files = list_files(spark, folder)
+    return _per_delivery(spark, list_files(spark, folder)).drop("first_file")
+
+
+def _per_delivery(spark: SparkSession, files: list[tuple[str, int, int]]) -> DataFrame:
     listing = spark.createDataFrame(files, "file string, mtime long, size long")
-    per_delivery = listing.withColumn("delivery", _delivery_of(F.col("file"))).groupBy("delivery").agg(
-        F.max("mtime").alias("mtime"), F.sum("size").alias("size"), F.min("file").alias("first_file")
-    )
-    return per_delivery.select(
-        F.col("delivery").alias("file_path"),
-        F.timestamp_millis("mtime").alias("modified_at"),
-        F.col("size").cast("long").alias("size_bytes"),
-        F.col("first_file"),
-        F.col("size").cast("long").alias("_size"),
+    return (
+        listing.groupBy(_delivery_of(F.col("file")).alias("file_path"))
+        .agg(
+            F.timestamp_millis(F.max("mtime")).alias("modified_at"),
+            F.sum("size").cast("long").alias("size_bytes"),
+            F.min("file").alias("first_file"),
+        )
     )
 
 
@@ -284,29 +246,20 @@ def read_landing_listing(
 
     The header is the first line of the delivery's first file; a zero-byte file has
     a null header. With ``only``, just that delivery is listed and just its first
-    line is read. ``known_headers`` (``file``, ``text``), as returned with the lines
-    by :func:`read_landing_with_headers`, saves reading those files again.
+    line is read. ``known_headers`` (``file``, ``text``), as returned with the lines of all
+    '*.csv' deliveries by :func:`read_landing_with_headers`, saves reading those files again.
     """
-    meta = file_listing(spark, folder)
-    if only is not None:
-        meta = meta.where(F.col("file_path") == F.lit(only))
-    wanted = [r["first_file"] for r in meta.where(F.col("_size") > 0).select("first_file").collect()]
-    parts = []
-    if known_headers is not None:
-        known = {r["file"] for r in known_headers.select("file").collect()}
-        parts.append(known_headers)
-        wanted = [f for f in wanted if f not in known]
-    if wanted:
-        parts.append(first_lines(spark, wanted))
-    if parts:
-        heads = parts[0]
-        for extra in parts[1:]:
-            heads = heads.unionByName(extra)
-        heads = heads.select(F.col("file").alias("first_file"), F.col("text").alias("header"))
-        meta = meta.join(heads, "first_file", "left")
-    else:
-        meta = meta.withColumn("header", F.lit(None).cast("string"))
-    return meta.select("file_path", "modified_at", "size_bytes", "header")
+    files = [f for f in list_files(spark, folder) if only is None or f[0] == only or f[0].startswith(f"{only}/")]
+    unread = [path for path, _, size in files if size > 0 and not (known_headers is not None and ".csv" in path[len(folder) :])]
+    heads = known_headers.select("file", "text") if known_headers is not None else None
+    if unread:
+        rest = first_lines(spark, unread)
+        heads = rest if heads is None else heads.unionByName(rest)
+    listing = _per_delivery(spark, files)
+    if heads is None:
+        return listing.select("file_path", "modified_at", "size_bytes", F.lit(None).cast("string").alias("header"))
+    heads = heads.select(F.col("file").alias("first_file"), F.col("text").alias("header"))
+    return listing.join(heads, "first_file", "left").select("file_path", "modified_at", "size_bytes", "header")
 
 
 def land_lines(raw: DataFrame, path: str) -> DataFrame:
@@ -343,24 +296,31 @@ def delivery_name(run_time: dt.datetime) -> str:
 def delivery_text(records: DataFrame) -> DataFrame:
     """Typed records as the eight CSV cells: strings unchanged, integers in decimal,
     times as 'yyyy-MM-dd HH:mm:ss', nulls as null."""
-    cols = []
-    for c in RECORD_COLUMNS:
-        if c == "timestamp":
-            cols.append(F.date_format(F.col(c), CSV_TIMESTAMP_FORMAT).alias(c))
-        else:
-            cols.append(F.col(c).cast("string").alias(c))
-    return records.select(*cols)
+    return records.select(
+        *[
+            (F.date_format(F.col(c), CSV_TIMESTAMP_FORMAT) if c == "timestamp" else F.col(c).cast("string")).alias(c)
+            for c in RECORD_COLUMNS
+        ]
+    )
+
+
+def _one_line(column: str) -> F.Column:
+    """The cell, or an error that stops the write if it holds a line break."""
+    refused = F.raise_error(F.concat(F.lit(f"{column} holds a line break in record "), F.coalesce("call_id", F.lit("without id"))))
+    return F.when(F.col(column).rlike("[\\r\\n]"), refused).otherwise(F.col(column)).alias(column)
 
 
 def write_delivery(records: DataFrame, folder: str, run_time: dt.datetime) -> str:
     """Write typed records as a new delivery folder of CSV part files with headers.
 
-    Never overwrites: a delivery of the same name already there is an error.
+    Never overwrites: a delivery of the same name already there is an error. A text cell
+    with a line break is refused, since a record must stay on one line.
     Returns the delivery path.
     """
     path = f"{folder.rstrip('/')}/{delivery_name(run_time)}"
     (
         delivery_text(records)
+        .select(*[_one_line(c) for c in RECORD_COLUMNS])
         .write.options(**_CSV_OPTIONS)
         .option("header", "true")
         .option("quoteAll", "false")

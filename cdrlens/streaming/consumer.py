@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdrlens.operators.events import accepted_events, decode_messages, rejected_events
@@ -25,7 +26,9 @@ from cdrlens.operators.windows import (
     network_columns,
     billing_input,
     network_input,
+    report_input,
     time_window,
+    trigger_batches,
 )
 from cdrlens.schema import (
     EVENT_FIELDS,
@@ -80,6 +83,32 @@ def stream_network(
     )
 
 
+def backfilled_windows(
+    messages: DataFrame,
+    watermarks: DataFrame,
+    report: str,
+    slide: str | None = WINDOW_SLIDE,
+    size: str = WINDOW_SIZE,
+    delay: str = WATERMARK_DELAY,
+) -> DataFrame:
+    """The windows of a report over past messages, without the events that were late when live.
+
+    ``watermarks`` has the watermark of each trigger (``batch_id``), as given by
+    :func:`cdrlens.operators.windows.batch_watermarks`. An event adds only to the windows that
+    were still open in its own trigger.
+    """
+    events = report_input(decode_messages(messages), report).withWatermark(TIME, delay)
+    timely = (
+        events.withColumn("batch_id", trigger_batches())
+        .join(watermarks, "batch_id")
+        .withColumn("window", time_window(size, slide))
+        .where(F.col("_watermark").isNull() | (F.col("window.end") > F.col("_watermark")))
+    )
+    if report == "billing":
+        return timely.groupBy("window", "caller_num").agg(*billing_measures()).select(*billing_columns())
+    return timely.groupBy("window", "tower_id").agg(*network_measures()).select(*network_columns())
+
+
 def _trigger(writer, every: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -173,7 +202,7 @@ def start_reports(
             available_now=available_now,
         )
     if with_preview:
-        queries["preview"] = preview(decoded)
+        queries["preview"] = preview(decoded, available_now=available_now)
     return queries
 
 

@@ -89,3 +89,27 @@ def test_generated_deliveries_pass_and_do_not_depend_on_partitions(spark, scratc
     assert names == ["cdr_20260107_120000.csv"]
     lines = landing.read_landing(spark, os.path.join(scratch, "landing"))
     assert lines.count() == 2000
+
+
+def test_run_times_are_utc_in_any_zone(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Colombo")
+    time.tzset()
+    try:
+        results = q.quality_results(raw_frame(spark, CLEAN), listing_frame(spark, {"raw/cdr_test.csv": FULL_HEADER}))
+        folders = batch.RunFolders(scratch)
+        for _ in range(2):
+            batch.write_quality_report(spark, results, folders, dt.datetime(2026, 1, 7, 12), "raw")
+        history = spark.read.parquet(folders.quality_history)
+        assert history.where("run_time = timestamp'2026-01-07 12:00:00'").count() == history.count() == 14
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_a_marker_just_older_than_the_run_is_refused(spark, scratch):
+    folders = batch.RunFolders(scratch)
+    write_report(spark.createDataFrame([("T", 1, 1.0)], "tower_id string, traffic_load long, avg_signal_quality double"), folders.network)
+    written = landing._hadoop_fs(spark, f"{folders.network}/_SUCCESS")
+    made = written[0].getFileStatus(written[1]).getModificationTime()
+    outcome = lambda start: batch.verify_outputs(spark, {"network_health": folders.network}, start, fail=False).first().committed
+    assert outcome(made) and not outcome(made + 500)

@@ -15,6 +15,10 @@ PAYLOADS = [
     None,
     '{"call_id": "e", "event_time": "junk"}',
     '"oops"',
+    '{"call_id": "f", "event_time": "2026-01-28T10:00:00"} trailing',
+    '{"call_id": "g", "event_time": "2026-01-28T10:00:00"}{"call_id": "h"}',
+    "{'call_id': 'i', 'event_time': '2026-01-28T10:00:00'}",
+    '[{"call_id": "j", "event_time": "2026-01-28T10:00:00"}]',
 ]
 
 
@@ -37,6 +41,7 @@ def test_decode_keeps_partial_rows(spark):
     assert got[3].signal_strength is None
     assert got[4].caller_num == "94700000001"
     assert got[7].event_timestamp is None
+    assert all(value is None for i in range(8, 13) for value in tuple(got[i])[2:])
 
 
 def test_routes_dead_letters(spark):
@@ -49,7 +54,7 @@ def test_routes_dead_letters(spark):
         5: "no_event_time",
         6: "no_event_time",
         7: "no_event_time",
-        8: "malformed",
+        **{i: "malformed" for i in range(8, 13)},
     }
     accepted = {r.kafka_offset for r in ev.accepted_events(decoded).collect()}
     assert accepted == {0, 4}

@@ -4,9 +4,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cdrlens.operators.quality import quality_results
 from cdrlens.operators.records import NoInputError, typed_records
 from cdrlens.sources import landing
-from conftest import FULL_HEADER
+from conftest import FULL_HEADER, raw_frame
 
 
 def _write(folder, name, text):
@@ -81,3 +82,35 @@ def test_delivery_round_trip(spark, scratch):
         key=repr,
     )
     assert got == want
+
+
+def test_every_line_arrives_when_cores_change_before_reading(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    lines = [FULL_HEADER] + [f"id{i},+94700000001,+94700000002,VOICE,1,2026-01-07 10:00:00,TOWER_001,3" for i in range(1, 20001)]
+    _write(folder, "cdr_20260107_120000.csv", "\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        # More wanted partitions give smaller splits, as executors that join a running job do.
+        spark.conf.set("spark.sql.files.minPartitionNum", "4")
+        raw = landing.read_landing(spark, folder)
+        spark.conf.set("spark.sql.files.minPartitionNum", "40")
+        assert raw.where(F.col("call_id") == F.concat(F.lit("id"), F.col("line_no").cast("string"))).count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_folders_with_blanks_and_signs_in_their_names(spark, scratch):
+    folder = os.path.join(scratch, "raw files +1 é")
+    _write(folder, "cdr_20260107_120000.csv", FULL_HEADER + "\na,+94700000001,+94700000002,VOICE,90,2026-01-07 10:00:00,TOWER_001,3\n")
+    _write(folder, "notes.log", "hello\n")
+    raw, headers = landing.read_landing_with_headers(spark, folder)
+    listing = landing.read_landing_listing(spark, folder, known_headers=headers)
+    assert {r.file_path.rsplit("/", 1)[-1]: r.header for r in listing.collect()} == {"cdr_20260107_120000.csv": FULL_HEADER, "notes.log": "hello"}
+    assert [r.status for r in quality_results(raw, listing).collect()] == ["PASS"] * 7
+
+
+def test_cells_with_line_breaks_are_refused(spark, scratch):
+    records = typed_records(raw_frame(spark, [("a\nb", "+94700000001", None, "SMS", "0", None, None, None)]))
+    with pytest.raises(Exception, match="line break"):
+        landing.write_delivery(records, scratch, dt.datetime(2026, 1, 7, 12))

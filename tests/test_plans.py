@@ -40,13 +40,14 @@ def _scans(plan, table):
     return plan.count(f"{table}.parquet")
 
 
-def test_default_suite_scans_records_once(spark, sf):
+def test_default_suite_shuffles_only_ids_for_the_uniqueness_count(spark, sf):
     plan = _plan(landed.quality_results(spark, sf))
-    assert _scans(plan, "cdr_raw") == 1
+    assert _scans(plan, "cdr_raw") == 2
+    assert "ReadSchema: struct<call_id:string>" in plan
 
 
 def test_filters_reach_the_scan(spark, sf):
-    billing = _plan(landed.billing_report(spark, sf))
+    billing = _plan(rep.billing_report(landed.read_cdr_deliveries(spark, sf)))
     assert "EqualTo(call_type,VOICE)" in billing
     newest = _plan(landed.latest_delivery_billing(spark, sf))
     assert "EqualTo(delivery," in newest

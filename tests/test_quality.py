@@ -205,3 +205,13 @@ def test_copies_count_once_each_without_pairs(spark):
     assert seq["raw/cdr_a.csv"] == 41
     got = {r.line_no: (r.copies, r.first_copy_in) for r in resent_lines(raw).collect()}
     assert got == {1: (71, "raw/cdr_a.csv"), 2: (1, "raw/cdr_a.csv"), 3: (0, None)}
+
+
+def test_a_line_in_two_resends_only_has_one_copy_on_each(spark):
+    from cdrlens.operators.deliveries import resent_lines
+    from conftest import raw_frame as frame
+
+    line = (None, "+94700000001", None, "VOICE", "5", "2026-01-07 10:00:00", "T", "3")
+    raw = frame(spark, [line], "raw/resend_cdr_a.csv").unionByName(frame(spark, [line], "raw/resend_cdr_b.csv"))
+    got = {r.delivery: (r.copies, r.first_copy_in) for r in resent_lines(raw).collect()}
+    assert got == {"raw/resend_cdr_a.csv": (1, "raw/resend_cdr_b.csv"), "raw/resend_cdr_b.csv": (1, "raw/resend_cdr_a.csv")}
