@@ -14,7 +14,6 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from cdrlens.operators import quality as q
 from cdrlens.operators import reports as rep
 from cdrlens.operators.records import NoRowsError, typed_records
 from cdrlens.schema import BILLING_SCHEMA, NETWORK_SCHEMA
+from cdrlens.session import stored
 from cdrlens.sources.reports import marker_time_ms, read_report, write_report
 
 
@@ -197,16 +197,13 @@ def run_batch(
             raise q.QualityGateError("quality gate closed; failed checks: " + ", ".join(failed))
         return spark.createDataFrame([(False, failed, None, None, None, None, None)], OUTCOME_SCHEMA)
 
-    # Both reports and the record count come from one pass over the records; the
-    # combined aggregate (callers plus towers) is kept while both reports are written.
-    combined = rep.combined_totals(typed_records(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        billing, network = rep.split_reports(combined)
-        write_report(billing, folders.billing)
-        write_report(network, folders.network)
-        count = rep.combined_record_count(combined).first()[0]
-    finally:
-        combined.unpersist()
+    # Both reports and the record count come from one pass over the records: the combined
+    # aggregate (callers plus towers) is written once.
+    combined = stored(rep.combined_totals(typed_records(raw)), "combined-totals")
+    billing, network = rep.split_reports(combined)
+    write_report(billing, folders.billing)
+    write_report(network, folders.network)
+    count = rep.combined_record_count(combined).first()[0]
     verify_outputs(spark, {"billing_report": folders.billing, "network_health": folders.network}, run_start_ms)
 
     metrics = rep.metrics_from_reports(
