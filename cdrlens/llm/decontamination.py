@@ -181,21 +181,23 @@ def benchmark_hits(
     sieve = mark_sieve(windows)
     scanned = stored(documents.select(row, columns, scan(documents[f"`{text}`"], lengths, sieve).alias("scan")), "document-windows")
     span = F.struct(F.col("w.start").alias("start"), (F.col("w.start") + F.col("w.length")).alias("end"))
+    covered = F.expr(
+        "aggregate(array_sort(spans), named_struct('n', 0L, 'end', 0L), (a, x) -> named_struct("
+        "'n', a.n + greatest(0L, x.end - greatest(a.end, x.start)), 'end', greatest(a.end, x.end)), a -> a.n)"
+    )
+    # Stored without the spans, so that it stays small beside the documents it joins.
     matched = stored(
         scanned.select("row", F.explode("scan.windows").alias("w"))
         .select("row", "w.mark", "w.words", span.alias("span"))
         .join(windows.select("mark", "words", "items"), ["mark", "words"])
         .groupBy("row")
-        .agg(F.collect_set("span").alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")),
+        .agg(F.collect_set("span").alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        .select("row", covered.alias("n_hit"), "items"),
         "benchmark-matches",
     )
-    covered = F.expr(
-        "aggregate(array_sort(spans), named_struct('n', 0L, 'end', 0L), (a, x) -> named_struct("
-        "'n', a.n + greatest(0L, x.end - greatest(a.end, x.start)), 'end', greatest(a.end, x.end)), a -> a.n)"
-    )
     none = F.array().cast("array<string>")
     hits = F.struct(
-        F.col("scan.n_words").alias("n_words"), F.coalesce(covered, F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items")
+        F.col("scan.n_words").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items")
     )
     return scanned.join(matched, "row", "left").select("document", hits.alias("hits"))
 
