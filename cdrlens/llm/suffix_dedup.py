@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -206,47 +207,69 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.int64()))], ["anchor", "piece", "text_key", "start"])
 
 
+@dataclass
+class Piece:
+    anchor: int
+    text: bytes
+    text_key: bytes
+    start: int
+    copied: bool = False
+
+
+def _search(pieces: list[Piece], block: int | None = None) -> pa.RecordBatch:
+    """Spans of the repeated windows of one shard. Pieces of a numbered block come along, to meet the other blocks."""
+    shard = Shard([piece.text for piece in pieces])
+    rows = [(None, None, None, pieces[i].text_key, pieces[i].start + a, pieces[i].start + b) for i, a, b in shard.spans(shard.repeated())]
+    rows += [(None, None, None, p.text_key, p.start, p.start + len(p.text)) for p in pieces if p.copied]
+    if block is not None:
+        rows += [(p.anchor, block, p.text, p.text_key, p.start, None) for p in pieces]
+    return _piece_batch(rows)
+
+
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip([*zip(*rows)] or [()] * 6, PIECE)], schema=PIECE)
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated windows within each shard; the pieces of an anchor cut into several shards come along."""
-    held: list[list] = []  # anchor, piece, key, start, whether a copy was seen
-    size, block = 0, 0
-
-    def search(cut: bool) -> pa.RecordBatch:
-        pieces = [row[1] for row in held]
-        shard = Shard(pieces)
-        rows = [(None, None, None, held[i][2], held[i][3] + a, held[i][3] + b) for i, a, b in shard.spans(shard.repeated())]
-        rows += [(None, None, None, key, start, start + len(piece)) for _, piece, key, start, copied in held if copied]
-        if cut or block:
-            rows += [(anchor, block, piece, key, start, None) for anchor, piece, key, start, _ in held if anchor == held[0][0]]
-        return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip([*zip(*rows)] or [()] * 6, PIECE)], schema=PIECE)
+    """Spans of repeated windows, from pieces sorted by anchor and text.
 
+    Copies of a piece are told by their neighbours. Where an anchor has copies of one piece only,
+    nothing is left to search; the other anchors fill shards.
+    """
+    shard: list[Piece] = []
+    group: list[Piece] = []  # of the current anchor
+    shard_size = group_size = block = 0
     for batch in batches:
         copies = []
-        for anchor, piece, key, start in zip(*(batch.column(k).to_pylist() for k in range(4))):
-            if held and held[-1][0] == anchor and held[-1][1] == piece:
-                held[-1][4] = True
-                copies.append((key, start, start + len(piece)))
+        for anchor, text, key, start in zip(*(batch.column(k).to_pylist() for k in range(4))):
+            if group and group[-1].anchor == anchor and group[-1].text == text:
+                group[-1].copied = True
+                copies.append((None, None, None, key, start, start + len(text)))
                 continue
-            new = held and held[-1][0] != anchor
-            if held and size >= SHARD_BYTES and (new or held[0][0] == anchor):
-                yield search(cut=not new)
-                held, size, block = [], 0, 0 if new else block + 1
-            elif block and new:
-                yield search(cut=False)
-                held, size, block = [], 0, 0
-            elif size >= SHARD_BYTES:
-                # The shard's last anchor starts a shard of its own.
-                whole = [row for row in held if row[0] != anchor]
-                rest, held = [row for row in held if row[0] == anchor], whole
-                yield search(cut=False)
-                held, size = rest, sum(len(row[1]) for row in rest)
-            held.append([anchor, piece, key, start, False])
-            size += len(piece)
-        if copies:
-            none = [pa.nulls(len(copies), field.type) for field in list(PIECE)[:3]]
-            yield pa.RecordBatch.from_arrays([*none, *(pa.array(column, field.type) for column, field in zip(zip(*copies), list(PIECE)[3:]))], schema=PIECE)
-    if held:
-        yield search(cut=False)
+            if group and group[-1].anchor != anchor:
+                if block:
+                    yield _search(group, block)
+                elif len(group) == 1 and group[0].copied:
+                    copies.append((None, None, None, group[0].text_key, group[0].start, group[0].start + len(group[0].text)))
+                else:
+                    shard += group
+                    shard_size += group_size
+                group, group_size, block = [], 0, 0
+                if shard_size >= SHARD_BYTES:
+                    yield _search(shard)
+                    shard, shard_size = [], 0
+            elif group_size >= SHARD_BYTES:
+                yield _search(group, block)
+                group, group_size, block = [], 0, block + 1
+            group.append(Piece(anchor, text, key, start))
+            group_size += len(text)
+        yield _piece_batch(copies)
+    if block:
+        yield _search(group, block)
+    else:
+        shard += group
+    if shard:
+        yield _search(shard)
 
 
 def _merge_shards(pair: pa.Table) -> pa.Table:
