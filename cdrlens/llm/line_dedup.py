@@ -42,17 +42,19 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float, min_pages: int) -> DataFrame:
+def site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float, min_pages: int, count_copies: bool = True) -> DataFrame:
     """Per site (``site``) its boilerplate lines (``line_keys``).
 
-    Every page counts a line once. One site has at most (mean lines per page) / ``max_share``
+    Every page counts a line once; without ``count_copies``, pages with the same lines are one page. One site has at most (mean lines per page) / ``max_share``
     such lines, whatever its number of pages, so a site's list is short.
     """
-    per_page = pages.select(F.col(site).alias("site"), F.col(text).alias("text")).where("site is not null")
+    keys = F.array_distinct(F.array_compact(F.transform(_lines(F.col(text)), _line_key)))
+    per_page = pages.select(F.col(site).alias("site"), keys.alias("keys")).where("site is not null")
+    if not count_copies:
+        per_page = per_page.distinct()
     totals = per_page.groupBy("site").agg(F.count("*").alias("pages"))
-    keys = F.array_distinct(F.array_compact(F.transform(_lines(F.col("text")), _line_key)))
     return (
-        per_page.select("site", F.explode(keys).alias("line_key"))
+        per_page.select("site", F.explode("keys").alias("line_key"))
         .groupBy("site", "line_key")
         .agg(F.count("*").alias("with_line"))
         .where(F.col("with_line") >= min_pages)
@@ -64,16 +66,17 @@ def site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float, m
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, count_copies: bool = True
 ) -> DataFrame:
     """``pages`` with the boilerplate lines of their site removed from ``text``.
 
     A line goes when at least ``min_pages`` pages and more than ``max_share`` of its site's
     pages contain it. Blank lines stay. A null text stays null, and pages without a site keep
-    all lines. Repeated rows count as pages of their own. All other columns pass unchanged,
-    whatever their names.
+    all lines. Repeated rows count as pages of their own, unless ``count_copies`` is off: then the
+    lines of a text with many copies are not taken for boilerplate. All other columns pass
+    unchanged, whatever their names.
     """
-    found = stored(site_boilerplate(pages, site, text, max_share, min_pages), "site-boilerplate")
+    found = stored(site_boilerplate(pages, site, text, max_share, min_pages, count_copies), "site-boilerplate")
     page, dropped = F.struct(*[pages[f"`{name}`"] for name in pages.columns]).alias("page"), F.col("line_keys")
     joined = pages.select(page).join(found, F.col(f"page.`{site}`") == F.col("site"), "left")
     kept = F.array_join(

@@ -32,6 +32,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):
     assert corpus_pipeline.run(spark, scratch).count() == 61
 
 
+def test_passages_on_a_few_percent_of_a_source_go_and_copied_documents_stay_whole(spark):
+    notice = "This notice stands below every article of one series"
+    texts = [f"story {i}\n{notice}" for i in range(9)] + [f"story {i}\nrare line {i % 75}" for i in range(9, 300)] + ["copied text\nwith two lines"] * 20
+    table = spark.createDataFrame([(i, t, "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    cleaned = [tuple(r) for r in corpus_pipeline.drop_boilerplate_lines(spark, table, "").select("doc_id", "text", "n_chars").orderBy("doc_id").collect()]
+    expected = [f"story {i}" for i in range(9)] + texts[9:]
+    assert cleaned == [(i, t, len(t)) for i, t in enumerate(expected)]
+
+
 def test_empty_documents(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
