@@ -27,9 +27,14 @@ DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # The first alphabet that covers a token is its encoding.
 ENCODINGS = {
     "^[0-9A-F]+$": DIGITS + "ABCDEF",
+    "^[0-9a-f]+$": DIGITS + "abcdef",
     "^[A-Z2-7]+$": LOWER.upper() + "234567",
+    "^[a-z2-7]+$": LOWER + "234567",
     "^[0-9a-z]+$": DIGITS + LOWER,
     "^[0-9A-Z]+$": DIGITS + LOWER.upper(),
+    "^[0-9A-Za-z]+$": DIGITS + LOWER.upper() + LOWER,
+    "^[0-9A-Za-z+/]+$": DIGITS + LOWER.upper() + LOWER + "+/",
+    "^[0-9A-Za-z_-]+$": DIGITS + LOWER.upper() + LOWER + "_-",
     "^.+$": DIGITS + LOWER.upper() + LOWER + "+/_-",
 }
 FALSE_REJECTIONS = 0.05
