@@ -29,7 +29,7 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 FAMILIES = [
     ("general public", "gpl", r"(?:gnu )?general public licen[sc]e|gnu gpl", ("1", "2", "3")),
     ("gpl", "gpl", r"gpl ?v?", ("1", "2", "3")),
-    ("lesser", "lgpl", r"(?:gnu )?lesser general public licen[sc]e|lgpl ?v?", ("2.1", "3")),
+    ("lesser", "lgpl", r"(?:gnu )?lesser general public licen[sc]e|lgpl ?v?", ("2", "2.1", "3")),
     ("library general", "lgpl", r"(?:gnu )?library general public licen[sc]e", ("2",)),
     ("affero", "agpl", r"(?:gnu )?affero general public licen[sc]e|agpl ?v?", ("1", "3")),
     ("free documentation", "gfdl", r"(?:gnu )?free documentation licen[sc]e", ("1.1", "1.2", "1.3")),
@@ -60,6 +60,91 @@ FAMILIES = [
     ("proprietary", "proprietary", r"proprietary and confidential", ()),
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d", ()),
 ]
+# Further licenses by name.
+NAMES = {
+    "json license": "json",
+    "x11 license": "x11",
+    "vim license": "vim",
+    "php license": "php",
+    "ruby license": "ruby",
+    "zope public license": "zpl",
+    "w3c software notice and license": "w3c",
+    "universal permissive license": "upl",
+    "business source license": "busl",
+    "bsl 1 1": "busl-1.1",
+    "server side public license": "sspl",
+    "elastic license": "elastic",
+    "commons clause": "commons-clause",
+    "blue oak model license": "blueoak",
+    "beerware": "beerware",
+    "libpng license": "libpng",
+    "freetype license": "ftl",
+    "apple public source license": "apsl",
+    "common public license": "cpl",
+    "ibm public license": "ipl",
+    "q public license": "qpl",
+    "sleepycat license": "sleepycat",
+    "openssl license": "openssl",
+    "postgresql license": "postgresql",
+    "university of illinois ncsa": "ncsa",
+    "microsoft public license": "ms-pl",
+    "microsoft reciprocal license": "ms-rl",
+    "cecill": "cecill",
+    "latex project public license": "lppl",
+    "open data commons attribution license": "odc-by",
+    "public domain dedication and license": "pddl",
+    "polyform noncommercial license": "polyform-nc",
+    "mulan permissive software license": "mulanpsl",
+    "imagemagick license": "imagemagick",
+    "info zip license": "info-zip",
+    "nasa open source agreement": "nasa",
+    "open government license": "ogl",
+    "wxwindows library license": "wxwindows",
+    "zend license": "zend",
+    "reciprocal public license": "rpl",
+    "sun public license": "spl",
+    "open watcom public license": "watcom",
+    "eiffel forum license": "efl",
+    "educational community license": "ecl",
+    "historical permission notice and disclaimer": "hpnd",
+    "lucent public license": "lpl",
+    "miros license": "miros",
+    "nokia open source license": "nokia",
+    "non profit open software license": "nposl",
+    "simple public license": "simpl",
+    "attribution assurance license": "aal",
+    "adaptive public license": "apl",
+    "common public attribution license": "cpal",
+    "free art license": "lal",
+    "cern open hardware license": "cern-ohl",
+    "solderpad hardware license": "shl",
+}
+# Sentences and addresses that stand in licenses' texts and headers, often without a name.
+SENTENCES = {
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this software is provided by the copyright holders and contributors as is": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors": "bsd-3-clause",
+    "all advertising materials mentioning features or use of this software": "bsd-4-clause",
+    "this program is free software you can redistribute it and or modify it": "gpl",
+    "this library is free software you can redistribute it and or modify it": "lgpl",
+    "you may not use this file except in compliance with the license": "apache",
+    "apache org licenses license 2 0": "apache-2.0",
+    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy": "bsl",
+    "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "opensource org licenses mit": "mit",
+    "opensource org licenses isc": "isc",
+    "opensource org licenses bsd": "bsd",
+    "creativecommons org publicdomain zero 1 0": "cc0",
+}
+# Families whose label is also their usual abbreviation.
+ABBREVIATIONS = {"lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl", "bsl", "osl", "afl", "ofl", "odbl"}
+# "License: MIT" and the like.
+FIELD = r"licen[sc]e[ds]?(?: type| name| is| under)?(?: the)?"
+NO_VERSION = r"(?!(?: software)?(?: licen[sc]e)? (?:v|version )?\d)"
+NOT_IN_FIELD = {"copyright", "public-domain"}
 CREATIVE_COMMONS_TERMS = {
     "": r"", "-sa": r" (?:sa|share ?alike)", "-nd": r" (?:nd|no ?deriv(?:ative)?s?(?: works)?)", "-nc": r" (?:nc|non ?commercial)",
     "-nc-sa": r" (?:nc sa|non ?commercial share ?alike)", "-nc-nd": r" (?:nc nd|non ?commercial no ?deriv(?:ative)?s?(?: works)?)",
@@ -90,14 +175,22 @@ def build_rules() -> list[Rule]:
     for keyword, label, name, versions in FAMILIES:
         for version in versions:
             number = version.removesuffix(".0").replace(".", " ")
-            exact = rf"(?:{name})(?: ?v(?:ersion)? ?| )?{number}(?: 0)?(?: or (?:any )?later(?: version)?| only)?"
+            exact = rf"(?:{name})(?: as published by the free software foundation(?: either)?)?(?: ?v(?:ersion)? ?| )?{number}(?: 0)?(?: or (?:any )?later(?: version)?| only)?"
             found.append((3, keyword, f"{label}-{version}", exact, 1.0))
+            found.append((3, "version", f"{label}-{version}", rf"version {number}(?: 0)? of the (?:{name})", 1.0))
+            if label in ABBREVIATIONS:
+                short = rf"{label} ?(?:v|version )?{version.replace('.', ' ')}(?: 0)?(?: or (?:any )?later(?: version)?| only)?"
+                found.append((3, label, f"{label}-{version}", short, 0.9))
             found.append((3, "spdx", f"{label}-{version}", rf"spdx license identifier {label} {number}(?: 0)?(?: or later| only)?", 1.0))
         found.append((2, "spdx", label, rf"spdx license identifier {label.replace('-', ' ')}", 0.9))
+        if label not in NOT_IN_FIELD:
+            found.append((2, "licen", label, rf"{FIELD} {label.replace('-', ' ')}{NO_VERSION}", 0.8))
         if label != "apache":
             found.append((1, keyword, label, name, 0.3 if label == "copyright" else 0.8))
         else:
             found.append((1, keyword, label, r"apache(?: software)? licen[sc]e", 0.8))
+    for phrase, label in (NAMES | SENTENCES).items():
+        found.append((1, phrase.split(" license")[0], label, phrase.replace("license", "licen[sc]e"), 0.8))
     for terms, words in CREATIVE_COMMONS_TERMS.items():
         for keyword, name in (("cc by", "cc by"), ("creative commons", "creative commons attribution")):
             found.append((2 if terms else 1, keyword, f"cc-by{terms}", name + words, 0.8))

@@ -38,6 +38,15 @@ def test_base_phrases_equal_a_plain_search(spark):
         ("Licensed under the Apache License, Version 2.0.", "apache-2.0"),
         ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2"),
         ("GNU Lesser General Public License v2.1 and the BSD 3-Clause License", "bsd-3-clause,gpl,lgpl-2.1"),
+        ("License: MIT", "mit"),
+        ("License: MPL 2.0", "mpl-2.0"),
+        ("license = 'BSD-3-Clause'", "bsd-3-clause"),
+        ("Files are under MPL 2.0, EPL-1.0 or LGPLv2.1+", "epl-1.0,lgpl-2.1,mpl-2.0"),
+        ("the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or", "gpl,gpl-3.0"),
+        ("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of", "gpl,lgpl-2.1"),
+        ("under version 2 of the GNU General Public License", "gpl,gpl-2"),
+        ("Neither the name of the copyright holder nor the names of its contributors may be used", "bsd-3-clause"),
+        ("Open Government Licence", "ogl"),
         ("The apache helicopter permits no licence", ""),
     ],
 )
