@@ -22,6 +22,14 @@ def test_share_is_relative_to_the_site_and_repeated_rows_count(spark):
     assert line_dedup.drop_site_boilerplate(table.limit(0), "site", "text").count() == 0
 
 
+def test_small_hosts_lose_menus_and_copied_pages_stay(spark, scratch):
+    pages = {"menu": ["<p>Menu</p><p>one", "<p>Menu</p><p>two", "<p>Menu</p><p>three"], "copies": ["<p>Menu</p><p>same"] * 4, "pair": ["<p>Menu</p><p>a", "<p>Menu</p><p>b"]}
+    rows = [(f"{host}{i}", f"http://{host}.org/{i}", html) for host, texts in pages.items() for i, html in enumerate(texts)]
+    spark.createDataFrame(rows, "page_id string, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    dropped = {r["page_id"]: r["n_dropped"] for r in line_dedup.pages_without_boilerplate(spark, scratch).collect()}
+    assert dropped == {page_id: int(page_id.startswith("menu")) for page_id, _, _ in rows}
+
+
 def test_visible_text_and_hosts(spark):
     html = "<html><head><title>t</title></head><body><!-- x\n --><script>var t='</p>';</script><p>One <b>two</b></p><li>three<br>4 < 5</body>"
     row = spark.createDataFrame([(html, "HTTPS://www.Example.org:80/a?b"), (None, None), ("", "no url here")], "html string, url string")
