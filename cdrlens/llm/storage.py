@@ -52,10 +52,10 @@ class Remembered:
     """An encoder's results for the chunks of text it has seen lately.
 
     ``encode`` takes distinct chunks and returns one result each. Texts repeat most of their words,
-    so few chunks need encoding. Beyond ``limit`` chunks the memory starts anew.
+    so few chunks need encoding. Beyond ``limit`` chunks only those of the latest texts are kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 500_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def look_up(self, texts: list[list[str]]) -> list[list]:
@@ -63,6 +63,6 @@ class Remembered:
         chunks = set().union(*texts)
         new = list(chunks - self.known.keys())
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(chunks)
+            self.known = {chunk: self.known[chunk] for chunk in chunks & self.known.keys()}
         self.known.update(zip(new, self.encode(new)))
         return [list(map(self.known.__getitem__, text)) for text in texts]
