@@ -67,17 +67,44 @@ def unpack(control: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """A tokenizer that drops white space, applied word by word."""
+    """A tokenizer that drops white space and case, applied word by word.
+
+    Such tokenizers cut letters from the marks after them, so plain words are remembered in lower
+    case and without these marks. The vocabulary writes the last token of each cut with ``</w>``.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words = Remembered(self._encode)
+        self.plain = Remembered(self._encode_plain)
+        self.others = Remembered(self._encode_others)
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _encode_others(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", word.ids).tobytes() for word in found]
 
+    def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        """Words of ASCII letters, many at a time."""
+        for i in range(0, len(words), 500):
+            ids = np.array(self.tokenizer.encode(" ".join(words[i : i + 500]), add_special_tokens=False).ids, dtype="<u4")
+            packed, ends = ids.tobytes(), 4 * np.flatnonzero(self.ends_word[ids]) + 4
+            start = 0
+            for end in ends.tolist():
+                yield packed[start:end]
+                start = end
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        letters = [word.rstrip(".,;:!?") for word in words]
+        is_plain = [word.isascii() and word.isalpha() for word in letters]
+        plain = [word.lower() if is_word else "" for word, is_word in zip(letters, is_plain)]
+        others = [word[len(part) :] if is_word else word for word, part, is_word in zip(words, letters, is_plain)]
+        (first,), (second,) = self.plain.look_up([[word for word in plain if word]]), self.others.look_up([others])
+        found = iter(first)
+        return ((next(found) if is_word else b"") + rest for is_word, rest in zip(is_plain, second))
+
     def encode(self, texts: Iterator[str]) -> Iterator[bytes]:
         """Each text's ids, as 4 bytes each."""
         return map(b"".join, self.words.look_up([text.replace("\n", " ").split(" ") for text in texts]))
