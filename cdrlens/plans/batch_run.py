@@ -2,10 +2,11 @@
 
 One run: fail on missing or empty input, run the seven default checks, append
 their results to the quality report history (and a text report), stop before any
-write when a check fails, replace the billing and network report folders, verify
-that both were committed by this run, then compute and record the run metrics.
-Validation, reports and metrics all read the same records. Reports are replaced
-whole, so a run that failed midway is repaired by running it again.
+write when a check fails, write the billing and network reports, verify that both
+were committed by this run, make both current in one step, then compute and record
+the run metrics. Validation, reports and metrics all read the same records. Until a
+run has published, readers keep both earlier reports, so a run that failed midway is
+repaired by running it again.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from cdrlens.operators import quality as q
 from cdrlens.operators import reports as rep
 from cdrlens.operators.records import NoRowsError, typed_records
 from cdrlens.schema import BILLING_SCHEMA, NETWORK_SCHEMA
-from cdrlens.session import stored
-from cdrlens.sources.reports import marker_time_ms, read_report, write_report
+from cdrlens.plans.report_updates import write_reports
+from cdrlens.sources.reports import marker_time_ms, read_report
+from cdrlens.sources.versions import publish_next, read_table
 
 
 class OutputCheckError(RuntimeError):
@@ -59,21 +61,13 @@ OUTCOME_SCHEMA = T.StructType(
 
 @dataclass
 class RunFolders:
-    """Output layout of the batch run under one root folder."""
+    """Output layout of the batch run under one root folder, which is also the store of its reports."""
 
     root: str
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
 
-    @property
-    def billing(self) -> str:
-        return f"{self.root}/billing_report"
-
-    @property
-    def network(self) -> str:
-        return f"{self.root}/network_health"
-
     @property
     def quality_history(self) -> str:
         return f"{self.root}/quality_reports/history"
@@ -126,7 +120,7 @@ def write_quality_report(
     stamp = run_time.strftime("%Y%m%d_%H%M%S")
     text = text_report([dict(zip(HISTORY_SCHEMA.fieldNames(), r)) for r in rows], run_time, source)
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(
-        f"{folders.quality_text}/validation_report_{stamp}"
+        f"{folders.quality_text}/checks_{stamp}"
     )
     return appended
 
@@ -197,19 +191,14 @@ def run_batch(
             raise q.QualityGateError("quality gate closed; failed checks: " + ", ".join(failed))
         return spark.createDataFrame([(False, failed, None, None, None, None, None)], OUTCOME_SCHEMA)
 
-    # Both reports and the record count come from one pass over the records: the combined
-    # aggregate (callers plus towers) is written once.
-    combined = stored(rep.combined_totals(typed_records(raw)), "combined-totals")
-    billing, network = rep.split_reports(combined)
-    write_report(billing, folders.billing)
-    write_report(network, folders.network)
+    # Both reports and the record count come from one pass over the records.
+    reports, combined = write_reports(typed_records(raw), folders.root)
+    verify_outputs(spark, {name: f"{folders.root}/{table.folders[0]}" for name, table in reports.items()}, run_start_ms)
+    published = publish_next(spark, folders.root, reports)
     count = rep.combined_record_count(combined).first()[0]
-    verify_outputs(spark, {"billing_report": folders.billing, "network_health": folders.network}, run_start_ms)
-
     metrics = rep.metrics_from_reports(
         spark.createDataFrame([(count,)], "n long"),
-        read_report(spark, folders.billing),
-        read_report(spark, folders.network),
+        *[read_table(spark, folders.root, published, name) for name in REPORT_SCHEMAS],
     ).first()
     outcome = spark.createDataFrame([(True, [], *metrics)], OUTCOME_SCHEMA)
     outcome.select(F.lit(run_time).cast("timestamp").alias("run_time"), "*").write.mode("append").parquet(

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from cdrlens.operators import deliveries as dlv
 from cdrlens.operators import events as ev
+from cdrlens.operators import history as hist
 from cdrlens.operators import windows as win
 from cdrlens.operators import quality as q
 from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
+from cdrlens.operators.reconciliation import live_billing_differences
 from cdrlens.operators.records import NoInputError, NoRowsError
+from cdrlens.plans import archive
 from cdrlens.plans import batch_run as batch
+from cdrlens.plans import report_updates as upd
 from cdrlens.schema import RECORD_COLUMNS, WINDOW_SLIDE
 from cdrlens.session import run_dir, shared_dir
-from cdrlens.sources import landing, reports, tables, topic
-from cdrlens.streaming import consumer
+from cdrlens.sources import landing, reports, tables, topic, versions
+from cdrlens.streaming import clone_alerts, consumer
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,24 +57,29 @@ def _report_folders(spark: SparkSession) -> batch.RunFolders:
     return batch.RunFolders(f"{shared_dir(spark)}/reports")
 
 
+def _publish_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Make ``report`` the current one in the lasting report folder, and read this version back."""
+    root = _report_folders(spark).root
+    published = versions.publish_next(spark, root, {name: versions.write_table(report, root, name)})
+    return versions.read_table(spark, root, published, name)
+
+
 def billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voice billing per caller over every landed record, gate off.
 
-    Replaces the last written report and returns the new one, sorted.
+    The new report takes the place of the last one, whose readers keep their rows.
     """
-    folder = _report_folders(spark).billing
-    reports.write_report(rep.billing_report(_typed(spark, data_dir)), folder)
-    return reports.read_report(spark, folder).orderBy(*rep.billing_order())
+    report = rep.billing_report(_typed(spark, data_dir))
+    return _publish_report(spark, "billing_report", report).orderBy(*rep.billing_order())
 
 
 def network_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tower load and mean signal over every landed record, gate off.
 
-    Replaces the last written report and returns the new one, sorted.
+    The new report takes the place of the last one, whose readers keep their rows.
     """
-    folder = _report_folders(spark).network
-    reports.write_report(rep.network_health(_typed(spark, data_dir)), folder)
-    return reports.read_report(spark, folder).orderBy(*rep.network_order())
+    report = rep.network_health(_typed(spark, data_dir))
+    return _publish_report(spark, "network_health", report).orderBy(*rep.network_order())
 
 
 def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +260,75 @@ def cdr_quality_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select(F.lit(path).alias("file_path"), *results.columns)
 
 
+# ------------------------------------------------------------------ call history and stored reports
+
+
+def call_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed call once, in its newest usable record.
+
+    The history is written by call date, and unusable records go to a quarantine beside it.
+    """
+    root = run_dir(spark, "call_history")
+    raw = tables.raw_lines(spark, data_dir)
+    hist.quarantined_records(raw).write.parquet(f"{root}/quarantine")
+    calls = hist.call_history(raw, tables.landing_listing(spark, data_dir)).withColumn("call_date", F.to_date("timestamp"))
+    # Rebalancing gives each date few files, and splits a date that holds most calls.
+    calls.hint("rebalance", "call_date").write.partitionBy("call_date").parquet(f"{root}/history")
+    return spark.read.schema(calls.schema).parquet(f"{root}/history").drop("call_date")
+
+
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and caller: voice calls, billable minutes, messages and data sessions, each call once."""
+    root = run_dir(spark, "statements")
+    published = upd.publish_statements(spark, root, call_history(spark, data_dir))
+    statements = upd.read_statements(spark, root, published)
+    return statements if statements is not None else hist.monthly_statements(call_history(spark, data_dir))
+
+
+def _without_newest(spark: SparkSession, data_dir: str) -> tuple[str | None, DataFrame, DataFrame]:
+    """The newest delivery's path (None if there is none), all other lines, and its own lines."""
+    raw = tables.raw_lines(spark, data_dir)
+    try:
+        path = dlv.newest_delivery_path(tables.landing_listing(spark, data_dir))
+    except NoInputError:
+        return None, raw, raw.limit(0)
+    return path, raw.where(F.col("delivery") != path), dlv.delivery_lines(raw, path)
+
+
+def incremental_report_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the newest delivery to both stored reports; its callers' minutes before and after.
+
+    The stored reports are first made from all other deliveries.
+    """
+    root = run_dir(spark, "growing_reports")
+    path, earlier, lines = _without_newest(spark, data_dir)
+    before = upd.start_totals(spark, root, rec.typed_records(earlier))
+    new = rec.typed_records(lines)
+    after = before if path is None else upd.add_delivery(spark, root, path, new)
+    return upd.billing_changes(spark, root, before, after, new)
+
+
+def publish_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both reports without the newest delivery, then with it; what each version holds."""
+    root = run_dir(spark, "report_versions")
+    _, earlier, _ = _without_newest(spark, data_dir)
+    runs = [upd.publish_reports(spark, root, rec.typed_records(lines)) for lines in (earlier, tables.raw_lines(spark, data_dir))]
+    return upd.published_reports(spark, root, [version.number for version in runs])
+
+
+def archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every landed line; per file the landed and archived lines. Fails when a file is incomplete."""
+    root = run_dir(spark, "archive")
+    raw = tables.raw_lines(spark, data_dir)
+    archived = versions.read_table(spark, root, archive.archive_deliveries(spark, root, raw), "lines")
+    return archive.require_complete(archive.compare_archive(raw, tables.landing_listing(spark, data_dir), archived))
+
+
+def live_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers whose voice usage on a day differs between the live topic and the landed deliveries."""
+    return live_billing_differences(_typed(spark, data_dir), ev.accepted_events(_decoded(spark, data_dir)))
+
+
 # ------------------------------------------------------------------ events
 
 
@@ -393,9 +471,10 @@ def batch_cdr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Validates, appends the quality report, and only with every check passing writes
     both reports, verifies them and records the run metrics. Returns the run's
-    outcome row; a closed gate gives null metrics and writes no report.
+    outcome row; a closed gate gives null metrics and writes no report. The reports
+    take the place of the last ones, and the quality history grows.
     """
-    out = run_dir(spark, "batch_run")
+    out = _report_folders(spark).root
     return batch.run_batch(
         spark,
         tables.raw_lines(spark, data_dir),
@@ -409,11 +488,11 @@ def batch_cdr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_both_reports(spark: SparkSession, data_dir: str, files: int | None = None) -> tuple[str, str, int]:
     start_ms = int(time.time() * 1000)
-    folders = batch.RunFolders(run_dir(spark, "reports"))
+    folder = run_dir(spark, "reports")
     records = _typed(spark, data_dir)
-    reports.write_report(rep.billing_report(records), folders.billing, files)
-    reports.write_report(rep.network_health(records), folders.network, files)
-    return folders.billing, folders.network, start_ms
+    reports.write_report(rep.billing_report(records), f"{folder}/billing_report", files)
+    reports.write_report(rep.network_health(records), f"{folder}/network_health", files)
+    return f"{folder}/billing_report", f"{folder}/network_health", start_ms
 
 
 def verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,3 +561,11 @@ def stream_event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     query = consumer.preview(ev.decode_messages(messages), available_now=True)
     query.awaitTermination()
     return ev.decode_events(tables.topic_messages(spark, data_dir)).limit(consumer.PREVIEW_ROWS)
+
+
+def stream_clone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers that start a voice call while another of theirs is under way at a different tower."""
+    root = run_dir(spark, "clone_alerts")
+    messages = topic.read_message_files_stream(spark, _message_files(data_dir))
+    consumer.run_until_caught_up({"clone_alerts": clone_alerts.start_clone_alerts(messages, root, available_now=True)})
+    return clone_alerts.published_alerts(spark, root)

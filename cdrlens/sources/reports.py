@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_report(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace the report folder with ``df`` as Parquet (a report is replaced whole on
-    every run; it is the only folder a job overwrites).
+    """Write ``df`` as Parquet to a new folder; fails if the folder exists.
 
     ``files`` caps the number of data files. The report is an aggregate, far smaller
     than its input, so merging its final partitions costs little; without a cap the
     adaptive planner sizes the partitions.
     """
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ classpath to use the Kafka forms.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +63,16 @@ def read_topic(spark: SparkSession, brokers: str, topic: str = TOPIC) -> DataFra
     return _from_kafka(df)
 
 
+def _message_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The message files already at ``path``; None if there are none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_message_files_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=None
 ) -> DataFrame:
@@ -74,10 +85,8 @@ def read_message_files_stream(
     """
     use_utc(spark)
     if schema is None:
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception:
-            schema = MESSAGE_SCHEMA
+        found = _message_table(spark, path)
+        schema = MESSAGE_SCHEMA if found is None else found.schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -102,10 +111,8 @@ def publish_event_files(messages: DataFrame, path: str, topic: str = TOPIC) -> N
     and start after the greatest offset already in the folder.
     """
     spark = messages.sparkSession
-    try:
-        base = spark.read.parquet(path).agg(F.max("kafka_offset")).first()[0]
-    except Exception:
-        base = None
+    found = _message_table(spark, path)
+    base = None if found is None else found.agg(F.max("kafka_offset")).first()[0]
     start = 0 if base is None else base + 1
     stamped = messages.select(
         "key",

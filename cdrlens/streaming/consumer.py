@@ -95,12 +95,13 @@ def backfilled_windows(
 
     ``watermarks`` has the watermark of each trigger (``batch_id``), as given by
     :func:`cdrlens.operators.windows.batch_watermarks`. An event adds only to the windows that
-    were still open in its own trigger.
+    were still open in its own trigger. A trigger without a watermark, such as one that arrived after
+    they were computed, drops nothing.
     """
     events = report_input(decode_messages(messages), report).withWatermark(TIME, delay)
     timely = (
         events.withColumn("batch_id", trigger_batches())
-        .join(watermarks, "batch_id")
+        .join(watermarks, "batch_id", "left")
         .withColumn("window", time_window(size, slide))
         .where(F.col("_watermark").isNull() | (F.col("window.end") > F.col("_watermark")))
     )

@@ -10,6 +10,7 @@ from cdrlens.operators.records import NoRowsError
 from cdrlens.plans import batch_run as batch
 from cdrlens.plans.scheduled import scheduled_run
 from cdrlens.sources import landing
+from cdrlens.sources import versions
 from cdrlens.sources.reports import write_report
 from cdrlens.sources.synthetic import generate_cdr
 from conftest import BOUNDARY_ROWS, FULL_HEADER, listing_frame, raw_frame
@@ -30,24 +31,28 @@ def test_clean_run_writes_verifies_and_measures(spark, scratch):
     assert (row.total_records_processed, row.unique_customers, row.active_towers) == (3, 1, 2)
     assert row.total_billable_minutes == 2.0 and row.avg_traffic_per_tower == 1.5
     folders = batch.RunFolders(scratch)
-    assert spark.read.parquet(folders.billing).count() == 1
+    first = versions.read_table(spark, scratch, versions.read_version(spark, scratch), "billing_report")
+    assert first.count() == 1
     history = spark.read.parquet(folders.quality_history)
     assert history.count() == 7 and history.where(F.col("run_status") != "PASSED").count() == 0
     assert spark.read.parquet(folders.metrics_history).count() == 1
     # A rerun over unchanged input gives the same row.
     again = batch.run_batch(spark, raw, listing, scratch, run_time=dt.datetime(2026, 1, 7, 18)).first()
     assert tuple(again) == tuple(row)
+    # The reports of the run before are still readable.
+    assert versions.version_numbers(spark, scratch) == [1, 2] and first.count() == 1
 
 
 def test_closed_gate_writes_log_and_keeps_old_reports(spark, scratch):
     folders = batch.RunFolders(scratch)
     earlier = spark.createDataFrame([("+94700000007", 60, 1, 1.0)], "caller_num string, total_talk_seconds long, total_calls long, billable_minutes double")
-    write_report(earlier, folders.billing)
+    versions.publish_next(spark, scratch, {"billing_report": versions.write_table(earlier, scratch, "billing_report")})
+    current = lambda: versions.read_table(spark, scratch, versions.read_version(spark, scratch), "billing_report")
     raw = raw_frame(spark, BOUNDARY_ROWS)
     listing = listing_frame(spark, {"raw/cdr_test.csv": FULL_HEADER})
     with pytest.raises(q.QualityGateError):
         batch.run_batch(spark, raw, listing, scratch, run_time=dt.datetime(2026, 1, 7, 12))
-    assert [tuple(r) for r in spark.read.parquet(folders.billing).collect()] == [("+94700000007", 60, 1, 1.0)]
+    assert [tuple(r) for r in current().collect()] == [("+94700000007", 60, 1, 1.0)]
     assert spark.read.parquet(folders.quality_history).where(F.col("run_status") == "FAILED").count() == 7
     row = batch.run_batch(spark, raw, listing, scratch, raise_on_block=False).first()
     assert row.gate_open is False and row.total_records_processed is None
@@ -60,12 +65,11 @@ def test_empty_input_fails_before_any_write(spark, scratch):
 
 
 def test_verify_rejects_stale_markers(spark, scratch):
-    folders = batch.RunFolders(scratch)
+    paths = {"billing_report": f"{scratch}/billing_report", "network_health": f"{scratch}/network_health"}
     billing = spark.createDataFrame([("+94700000007", 60, 1, 1.0)], "caller_num string, total_talk_seconds long, total_calls long, billable_minutes double")
-    write_report(billing, folders.billing)
+    write_report(billing, paths["billing_report"])
     network = spark.createDataFrame([("T", 1, 2.0)], "tower_id string, traffic_load long, avg_signal_quality double")
-    write_report(network, folders.network)
-    paths = {"billing_report": folders.billing, "network_health": folders.network}
+    write_report(network, paths["network_health"])
     ok = {r.report: (r.committed, r.schema_ok, r.row_count) for r in batch.verify_outputs(spark, paths, 0).collect()}
     assert ok == {"billing_report": (True, True, 1), "network_health": (True, True, 1)}
     later = int(time.time() * 1000) + 5000
@@ -107,9 +111,9 @@ def test_run_times_are_utc_in_any_zone(spark, scratch, monkeypatch):
 
 
 def test_a_marker_just_older_than_the_run_is_refused(spark, scratch):
-    folders = batch.RunFolders(scratch)
-    write_report(spark.createDataFrame([("T", 1, 1.0)], "tower_id string, traffic_load long, avg_signal_quality double"), folders.network)
-    written = landing._hadoop_fs(spark, f"{folders.network}/_SUCCESS")
+    folder = f"{scratch}/network_health"
+    write_report(spark.createDataFrame([("T", 1, 1.0)], "tower_id string, traffic_load long, avg_signal_quality double"), folder)
+    written = landing._hadoop_fs(spark, f"{folder}/_SUCCESS")
     made = written[0].getFileStatus(written[1]).getModificationTime()
-    outcome = lambda start: batch.verify_outputs(spark, {"network_health": folders.network}, start, fail=False).first().committed
+    outcome = lambda start: batch.verify_outputs(spark, {"network_health": folder}, start, fail=False).first().committed
     assert outcome(made) and not outcome(made + 500)

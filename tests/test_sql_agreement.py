@@ -1,5 +1,6 @@
 """Every job that has DuckDB SQL agrees with it, row for row, on small and odd tables."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -7,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cdrlens.operators import deliveries, events, quality, records, reports, windows
+from cdrlens.operators import deliveries, events, history, quality, reconciliation, records, reports, windows
 from cdrlens.plans import batch_run, landed
 from cdrlens.sources import landing
+from cdrlens.streaming import clone_alerts
 
 CASES = {
     "read_cdr_deliveries": (landed.read_cdr_deliveries, records.TYPED_RECORDS_SQL),
@@ -69,6 +71,13 @@ CASES = {
     "write_cdr_delivery": (landed.write_cdr_delivery, landing.delivery_text_sql(records.TYPED_RECORDS_SQL)),
 }
 
+CASES |= {
+    "call_history": (landed.call_history, history.CALL_HISTORY_SQL),
+    "monthly_statements": (landed.monthly_statements, history.MONTHLY_STATEMENTS_SQL),
+    "live_billing_reconciliation": (landed.live_billing_reconciliation, reconciliation.LIVE_BILLING_DIFFERENCES_SQL),
+    "stream_clone_alerts": (landed.stream_clone_alerts, clone_alerts.CLONE_ALERTS_SQL),
+}
+
 TABLES = ["cdr_raw", "landing_files", "cdr_messages"]
 
 
@@ -85,6 +94,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
