@@ -2,7 +2,8 @@
 
 A line's frequency is the number of a site's pages that contain it divided by the site's
 pages. Lines above ``max_share`` are boilerplate (menus, notices, footers) and go; the same
-line stays on a site where it is rare.
+line stays on a site where it is rare. Pages with the same lines count as one page, so the
+content of a copied page isn't taken for boilerplate. The rule is the same for sites of any size.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 from cdrlens.llm.storage import stored
 
 MAX_SHARE = 0.2
-MIN_PAGES = 5
-MIN_TEXTS = 3
 
 INVISIBLE = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
 BLOCK_TAG = r"(?i)</?(?:p|div|li|ul|ol|h[1-6]|br|hr|tr|td|th|table|nav|article|section|header|footer|aside|main|pre|blockquote)\b[^>]*>"
@@ -43,52 +42,36 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float, min_pages: int, count_copies: bool = True, min_texts: int | None = None) -> DataFrame:
+def site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float) -> DataFrame:
     """Per site (``site``) its boilerplate lines (``line_keys``).
 
-    Every page counts a line once; without ``count_copies``, pages with the same lines are one page. One site has at most (mean lines per page) / ``max_share``
-    such lines, whatever its number of pages, so a site's list is short.
+    Every different page counts a line once; a line on one page only is no boilerplate. One site has
+    at most (mean lines per page) / ``max_share`` such lines, whatever its number of pages, so a
+    site's list is short.
     """
     keys = F.array_distinct(F.array_compact(F.transform(_lines(F.col(text)), _line_key)))
-    per_page = pages.select(F.col(site).alias("site"), keys.alias("keys")).where("site is not null")
-    if not count_copies:
-        per_page = per_page.distinct()
-    texts = [] if min_texts is None else [F.count_distinct(F.xxhash64("keys")).alias("texts")]
-    totals = per_page.groupBy("site").agg(F.count("*").alias("pages"), *texts)
-    frequent = (F.col("with_line") >= min_pages) & (F.col("with_line") > max_share * F.col("pages"))
-    if min_texts is not None:
-        frequent |= (F.col("pages") < min_pages) & (F.col("with_line") == F.col("pages")) & (F.col("texts") >= min_texts)
+    different = pages.select(F.col(site).alias("site"), keys.alias("keys")).where("site is not null").distinct()
+    # An entry without a key stands for the page itself, so one pass counts lines and pages.
+    entries = different.select("site", F.explode(F.array_append("keys", F.lit(None).cast("long"))).alias("line_key"))
+    counts = stored(entries.groupBy("site", "line_key").agg(F.count("*").alias("n")).where("n > 1"), "line-counts")
+    totals = counts.where("line_key is null").select("site", F.col("n").alias("pages"))
     return (
-        per_page.select("site", F.explode("keys").alias("line_key"))
-        .groupBy("site", "line_key")
-        .agg(F.count("*").alias("with_line"))
-        .where(F.col("with_line") >= min(min_pages, min_texts or min_pages))
+        counts.where("line_key is not null")
         .join(totals, "site")
-        .where(frequent)
+        .where(F.col("n") > max_share * F.col("pages"))
         .groupBy("site")
         .agg(F.collect_list("line_key").alias("line_keys"))
     )
 
 
-def drop_site_boilerplate(
-    pages: DataFrame,
-    site: str,
-    text: str,
-    max_share: float = MAX_SHARE,
-    min_pages: int = MIN_PAGES,
-    count_copies: bool = True,
-    min_texts: int | None = None,
-) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE) -> DataFrame:
     """``pages`` with the boilerplate lines of their site removed from ``text``.
 
-    A line goes when at least ``min_pages`` pages and more than ``max_share`` of its site's
-    pages contain it. With ``min_texts``, sites of fewer than ``min_pages`` pages lose the lines
-    that stand on all of them, if at least so many of the pages differ. Blank lines stay. A null text stays null, and pages without a site keep
-    all lines. Repeated rows count as pages of their own, unless ``count_copies`` is off: then the
-    lines of a text with many copies are not taken for boilerplate. All other columns pass
-    unchanged, whatever their names.
+    A line goes when more than ``max_share`` of its site's different pages, and at least two of them,
+    contain it. Blank lines stay. A null text stays null, and pages without a site keep all lines.
+    All other columns pass unchanged, whatever their names.
     """
-    found = stored(site_boilerplate(pages, site, text, max_share, min_pages, count_copies, min_texts), "site-boilerplate")
+    found = stored(site_boilerplate(pages, site, text, max_share), "site-boilerplate")
     page, dropped = F.struct(*[pages[f"`{name}`"] for name in pages.columns]).alias("page"), F.col("line_keys")
     joined = pages.select(page).join(found, F.col(f"page.`{site}`") == F.col("site"), "left")
     kept = F.array_join(
@@ -110,6 +93,6 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     filled = lambda text: F.size(F.filter(_lines(text), lambda line: F.trim(line) != ""))
     counted = pages.withColumn("n_lines", F.coalesce(filled(F.col("text")), F.lit(0)).cast("long"))
     left = F.coalesce(filled(F.col("text")), F.lit(0))
-    return drop_site_boilerplate(counted, "host", "text", min_texts=MIN_TEXTS).select(
+    return drop_site_boilerplate(counted, "host", "text").select(
         "page_id", "host", "n_lines", (F.col("n_lines") - left).alias("n_dropped"), "text"
     )
