@@ -25,6 +25,7 @@ from cdrlens.session import run_dir
 ARCHIVE_BYTES = 1 << 28
 RANGE_BYTES = 8 << 20
 RANGE_GAP = 64 << 10
+TASK_BYTES = 2 * RANGE_BYTES
 RECORD_END = "\r\n\r\n"
 RECORD_NAME = "urn:x-page:"
 INDEX = ["archive", "offset", "length", "page_id", "url", "digest"]
@@ -143,10 +144,10 @@ RECORD_TYPE = (
 )
 
 
-def read_records(folder: str, selected: DataFrame) -> DataFrame:
+def read_records(folder: str, selected: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The records of the index rows ``selected``, checked against their digests.
 
-    Rows are brought together by archive and stretch, and read in byte order.
+    Rows are brought together by archive and stretch of ``task_bytes``, and read in byte order.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +167,10 @@ def read_records(folder: str, selected: DataFrame) -> DataFrame:
                     raise ValueError(f"archive {archive}: the payload of page {record['page_id']} does not match its digest")
             yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
-    stretch = F.floor(F.col("offset") / F.lit(16 * RANGE_BYTES))
-    placed = selected.select("archive", "offset", "length").repartition("archive", stretch)
+    # The index is tiny, so the number of reading tasks follows from the size of the records.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    stretch = F.floor(F.col("offset") / F.lit(task_bytes))
+    placed = selected.select("archive", "offset", "length").repartition(2 * (size // task_bytes) + 1, "archive", stretch)
     return placed.sortWithinPartitions("archive", "offset").mapInArrow(fetch, RECORD_TYPE)
 
 

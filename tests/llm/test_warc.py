@@ -42,3 +42,11 @@ def test_selected_records_small_payloads_and_repeated_rows(spark):
 def test_neighbouring_records_are_read_together():
     near = [(0, 0, 100), (0, 100, 50), (0, 150 + warc.RANGE_GAP, 10), (0, 10**7 + warc.RANGE_GAP, 5), (1, 0, 10**8), (1, 10**8, 1)]
     assert [(a, len(spans)) for a, spans in warc._ranges(iter(near))] == [(0, 3), (0, 1), (1, 1), (1, 1)]
+
+
+def test_many_tasks_read_one_archive(spark):
+    pages = spark.createDataFrame([(i, f"http://h/{i}", str(i) * 3000) for i in range(200)], "page_id long, url string, html string")
+    folder, index = warc.write_archives(pages, "2026-01-07T12:00:00Z")
+    assert index.select("archive").distinct().count() == 1
+    readers = warc.read_records(folder, index, task_bytes=100_000).selectExpr("spark_partition_id() AS task").distinct().count()
+    assert readers > 5
