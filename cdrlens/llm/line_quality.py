@@ -89,9 +89,13 @@ class LineLabeller:
     def content_lines(self, features: np.ndarray) -> list[bool]:
         """The Viterbi path: True for each content line (ties go to content)."""
         (m00, m01), (m10, m11) = self.moves.tolist()
-        boilerplate = content = 0.0
+        scores = (features @ self.weights).tolist()
+        if not scores:
+            return []
+        # The first line follows no other, so it takes no step.
+        boilerplate, content = 0.0, scores[0]
         came_from = []
-        for score in (features @ self.weights).tolist():
+        for score in scores[1:]:
             to_boilerplate, to_content = content + m10 >= boilerplate + m00, content + m11 >= boilerplate + m01
             came_from.append((to_boilerplate, to_content))
             boilerplate, content = (
@@ -103,7 +107,7 @@ class LineLabeller:
         for step in reversed(came_from):
             path.append(label)
             label = step[label]
-        return path[::-1]
+        return [label, *path[::-1]]
 
 
 KEEP_ALL = LineLabeller(np.eye(10)[0], np.zeros((2, 2)))

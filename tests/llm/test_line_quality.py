@@ -101,3 +101,14 @@ def test_training_without_labels_keeps_every_line(spark):
     documents = spark.createDataFrame([(1, PROSE), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.train_labeller(documents, labels) is quality.KEEP_ALL
+
+
+def test_paths_are_the_best_of_all_labellings():
+    rng = np.random.default_rng(17)
+    for _ in range(1000):
+        n = int(rng.integers(0, 8))
+        features, weights, moves = rng.normal(size=(n, 10)), rng.normal(size=10), rng.normal(size=(2, 2))
+        scores = features @ weights
+        total = lambda labels: sum(scores[list(map(bool, labels))]) + sum(moves[a, b] for a, b in zip(labels, labels[1:]))
+        best = max(product((0, 1), repeat=n), key=total)
+        assert quality.LineLabeller(weights, moves).content_lines(features) == list(map(bool, best))
