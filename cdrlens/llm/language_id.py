@@ -20,13 +20,11 @@ from pyspark.sql.window import Window
 from cdrlens.llm.storage import text_batches
 
 MAX_GRAM = 3
-MAX_GRAMS = 8192
 LANDMARKS = 128
 RIDGE = 0.1
 SAMPLE_PER_LANGUAGE = 200
 SAMPLE_MAX_BYTES = 20_000
 ROWS_AT_ONCE = 256
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -49,45 +47,55 @@ class LanguageModel:
     weights: np.ndarray
 
     def presence(self, texts: list[bytes]) -> np.ndarray:
-        """One normalised row of n-gram presence for each text."""
-        seen = np.zeros(1 << (8 * MAX_GRAM), dtype=bool)
-        rows = np.zeros((len(texts), len(self.codes)), dtype=np.float32)
+        """One row of n-gram presence for each text, divided by the root of the number of its different n-grams."""
+        last = np.empty(1 << (8 * MAX_GRAM), dtype=np.int32)
+        rows = np.empty((len(texts), len(self.codes)), dtype=np.float32)
         for row, text in zip(rows, texts):
             found = grams(text)
-            seen[found] = True
-            row[:] = seen[self.codes]
-            seen[found] = False
-        return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+            place = np.arange(len(found), dtype=np.int32)
+            last[self.codes] = -1
+            last[found] = place
+            # Each different n-gram is counted at its last place.
+            row[:] = (last[self.codes] >= 0) / np.sqrt(max(np.count_nonzero(last[found] == place), 1))
+        return rows
+
+    def kernel(self, texts: list[bytes]) -> np.ndarray:
+        """The kernel value of each text with each landmark: the n-grams they share, relative to those they have."""
+        parts = [self.presence(texts[i : i + ROWS_AT_ONCE]) @ self.landmarks.T for i in range(0, len(texts), ROWS_AT_ONCE)]
+        return np.concatenate(parts)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """A score for each text and language; 1 for the language's own texts and -1 for others, ideally."""
-        return (self.presence(texts) @ self.landmarks.T) @ self.weights
+        return self.kernel(texts) @ self.weights
 
 
 def fit_model(texts: list[bytes], languages: list[str]) -> LanguageModel | None:
-    """Train on whole texts of known languages; None without any text."""
+    """Train on whole texts of known languages; None without any text.
+
+    All n-grams of the landmarks are in use. No other one can be shared with a landmark, so kernel
+    values are exact.
+    """
     names = sorted(set(languages))
     if not names:
         return None
-    found, times = np.unique(np.concatenate([np.unique(grams(text)) for text in texts]), return_counts=True)
-    codes = np.sort(found[np.argsort(-times, kind="stable")[:MAX_GRAMS]])
+    chosen = [texts[i] for i in np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)]
+    codes = np.unique(np.concatenate([np.unique(grams(text)) for text in chosen]))
     bare = LanguageModel(names, codes, np.empty((0, len(codes))), np.empty((0, len(names))))
-    rows = bare.presence(texts)
-    landmarks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    model = LanguageModel(names, codes, bare.presence(chosen), bare.weights)
+    values, vectors = np.linalg.eigh(model.kernel(chosen).astype(np.float64))
     useful = values > 1e-6 * values.max()
     root = vectors[:, useful] / np.sqrt(values[useful])
-    described = (rows @ landmarks.T) @ root
+    described = model.kernel(texts) @ root
     target = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     weights = np.linalg.solve(described.T @ described + RIDGE * np.eye(described.shape[1]), described.T @ target)
-    return LanguageModel(names, codes, landmarks, (root @ weights).astype(np.float32))
+    return LanguageModel(names, codes, model.landmarks, (root @ weights).astype(np.float32))
 
 
 def sample_texts(documents: DataFrame) -> tuple[list[bytes], list[str]]:
     """The training sample from ``doc_id``, ``text`` and ``lang``: the only texts that reach the driver.
 
     At most ``SAMPLE_PER_LANGUAGE`` texts of each language, chosen by a hash of their id, of at most
-    ``SAMPLE_MAX_BYTES`` bytes.
+    ``SAMPLE_MAX_BYTES`` bytes. Of rows with one id only one is taken.
     """
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= SAMPLE_MAX_BYTES))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))
@@ -95,7 +103,8 @@ def sample_texts(documents: DataFrame) -> tuple[list[bytes], list[str]]:
         usable.select("lang", "doc_id", F.xxhash64("doc_id").alias("order")).withColumn("place", place)
         .where(F.col("place") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct()
     )
-    rows = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect()
+    single = usable.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("row"))
+    rows = single.orderBy(F.xxhash64("doc_id"), "doc_id").select("row.*").collect()
     return [row["text"].encode() for row in rows], [row["lang"] for row in rows]
 
 
@@ -110,7 +119,7 @@ def language(text: str | Column, model: LanguageModel | None) -> Column:
     def predicted(texts: pa.Array) -> pa.Array:
         model = shared.value
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        lettered = [i for i, text in enumerate(texts) if model and LETTER.search(text.as_py() or "")]
+        lettered = [i for i, text in enumerate(texts) if model and any(map(str.isalpha, text.as_py() or ""))]
         for start in range(0, len(lettered), ROWS_AT_ONCE):
             at = lettered[start : start + ROWS_AT_ONCE]
             found = model.scores([texts[i].as_py().encode() for i in at])

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 
@@ -25,6 +26,8 @@ def test_held_out_texts_and_odd_rows(spark):
     found = {r["doc_id"]: r["r"] for r in table.select("doc_id", language_id.language("text", model).alias("r")).collect()}
     right = [found[i]["lang_pred"] == lang for i, (_, lang) in enumerate(fresh)]
     assert np.mean(right) > 0.97
+    numerals = spark.createDataFrame([("½ ² ① Ⅷ 12",), ("½ a",)], "text string").select(language_id.language("text", model).alias("r")).collect()
+    assert [r["r"]["lang_pred"] == "und" for r in numerals] == [True, False]
     assert [tuple(found[i]) for i in (900, 901, 902)] == [("und", 0.0)] * 3
     assert found[903]["lang_pred"] == "en" and all(0 <= r["score"] <= 1 for r in found.values())
     assert table.limit(0).select(language_id.language("text", model)).count() == 0
@@ -50,3 +53,18 @@ def test_most_held_out_documents_are_recognised(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "lang")
     judged = found.where("held_out").join(documents, "doc_id").where("lang is not null and lang_pred <> 'und'").collect()
     assert len(judged) > 30 and np.mean([r["lang"] == r["lang_pred"] for r in judged]) > 0.9
+
+
+def test_kernel_values_equal_those_of_gram_sets():
+    sample = [t.encode() for t, _ in texts(4, 5)]
+    model = language_id.fit_model(sample, [lang for _, lang in texts(4, 5)])
+    clean = lambda text: re.sub(rb"[\x00-\x40]+", b" ", text.lower())
+    sets = lambda text: {clean(text)[i : i + n] for n in (1, 2, 3) for i in range(len(clean(text)) - n + 1)}
+    others = [t.encode() for t, _ in texts(5, 3)] + [b"", b"a", b"zz 99 zz"]
+    exact = [[len(sets(a) & sets(b)) / max(1, len(sets(a)) * len(sets(b))) ** 0.5 for b in sample] for a in others]
+    assert np.allclose(model.kernel(others), exact, atol=1e-5)
+
+
+def test_rows_that_share_an_id_are_sampled_once(spark):
+    table = spark.createDataFrame([(1, f"text {i}", "en") for i in range(50)] + [(2, "wort", "de")], "doc_id long, text string, lang string")
+    assert language_id.sample_texts(table) in (([b"text 0", b"wort"], ["en", "de"]), ([b"wort", b"text 0"], ["de", "en"]))
