@@ -18,7 +18,7 @@ from cdrlens.llm.simhash import near_duplicates
 from cdrlens.llm.storage import stored, text_batches
 
 # A source holds thousands of documents of many kinds, so what one of its templates repeats is on a few percent of them.
-SOURCE_SHARE = 0.01
+SOURCE_SHARE = 0.02
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +32,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines on over ``SOURCE_SHARE`` of a source's documents (and on five at least); every document stays.
+    """Remove the lines on over ``SOURCE_SHARE`` of a source's documents (and on two at least); every document stays.
 
     Copies of a document count once, so that their text is still there when one of them is chosen.
     """
-    cleaned = drop_site_boilerplate(docs, "source", "text", SOURCE_SHARE, count_copies=False)
+    cleaned = drop_site_boilerplate(docs, "source", "text", SOURCE_SHARE)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
