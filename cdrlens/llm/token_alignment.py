@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cdrlens.llm.byte_bpe import PIECE_PATTERN
-from cdrlens.llm.storage import Remembered, once_per_worker, stored, text_batches
+from cdrlens.llm.byte_bpe import PIECE_PATTERN, groups
+from cdrlens.llm.storage import Remembered, once_per_worker, stored, strings, text_batches
 
 BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECE_VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -113,7 +113,7 @@ class Aligner:
         # Every id with each of the marks that may follow it.
         numbers = [f"{i}{mark}" for i in range(size_a) for mark in ",|"] + [f"{i}{mark}" for i in range(len(pieces)) for mark in (",", ";", "")]
         self.numbers = pa.array(numbers, pa.large_string())
-        self.words = Remembered(self._encode)
+        self.words = Remembered(self._encode, limit=250_000)
 
     def _encode(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
         """The ids of each word with a space before it, or None if their bytes are not those of the word."""
@@ -122,20 +122,20 @@ class Aligner:
             same = b"".join(map(self.spelled_a.__getitem__, a)) == raw and b"".join(map(self.spelled_b.__getitem__, b)) == raw
             yield (array("I", a).tobytes(), array("I", b).tobytes()) if same else None
 
-    def _words(self, text: str | None) -> list[str]:
+    def _words(self, text: str) -> list[str]:
         """The text's words without the space before each; longer white space stays with the word before it."""
         if not text:
             return []
         return [word[1:] for word in WORD_START.split(" " + text)] if BLANKS.search(text) else text.split(" ")
 
-    def align(self, texts: list[str | None]) -> tuple[list, ...]:
+    def align(self, texts: list[str]) -> tuple[list, ...]:
         """For each text the numbers of A's tokens, B's tokens, groups and links, the digest of its groups,
         its distinct linked id pairs (A's id times the size of B's vocabulary plus B's id), and how often each is linked.
         """
         found = [[] if None in words else words for words in self.words.look_up([*map(self._words, texts)])]
         a, ends_a = self._joined([[word[0] for word in words] for words in found])
         b, ends_b = self._joined([[word[1] for word in words] for words in found])
-        # The texts' bytes follow each other, so the whole batch is aligned at once.
+        # The texts' bytes follow each other, so all of them are aligned at once.
         inside_a, under_a, inside_b, under_b = tokens_inside_groups(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
         last_a, last_b = np.ones(len(a), bool), np.ones(len(b), bool)
         last_a[inside_a], last_b[inside_b] = False, False
@@ -191,8 +191,11 @@ def aligned_texts(documents: DataFrame, key: str, text: str, byte_vocabulary_pat
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in zip(names, kinds)))
     def aligned(texts: pa.Array) -> pa.Array:
-        columns = once_per_worker(models.value, Aligner).align(texts.to_pylist())
-        return pa.StructArray.from_arrays([column if isinstance(column, pa.Array) else pa.array(column) for column in columns], names)
+        aligner = once_per_worker(models.value, Aligner)
+        # Small groups, since every token takes many times the space of its bytes meanwhile.
+        found = [aligner.align(group) for group in [*groups(strings(texts))] or [[]]]
+        arrays = [[column if isinstance(column, pa.Array) else pa.array(column) for column in columns] for columns in found]
+        return pa.concat_arrays([pa.StructArray.from_arrays(columns, names) for columns in arrays])
 
     row = documents.select(documents[f"`{key}`"].alias("key"), aligned.asNondeterministic()(documents[f"`{text}`"]).alias("alignment"))
     return row.select("key", "alignment.*")
