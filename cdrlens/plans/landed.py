@@ -27,7 +27,7 @@ from cdrlens.plans import archive
 from cdrlens.plans import batch_run as batch
 from cdrlens.plans import report_updates as upd
 from cdrlens.schema import RECORD_COLUMNS, WINDOW_SLIDE
-from cdrlens.session import run_dir, shared_dir
+from cdrlens.session import run_dir, shared_dir, stored
 from cdrlens.sources import landing, reports, tables, topic, versions
 from cdrlens.streaming import clone_alerts, consumer
 
@@ -285,6 +285,32 @@ def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements if statements is not None else hist.monthly_statements(call_history(spark, data_dir))
 
 
+def recovered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined calls that are usable once their notation is put right; all others stay in a quarantine."""
+    root = run_dir(spark, "recovered_calls")
+    raw, listing = tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir)
+    quarantined = hist.quarantined_records(raw).drop("reasons")
+    recovered, left = hist.recovered_calls(quarantined, hist.call_history(raw, listing), listing)
+    left.write.parquet(f"{root}/quarantine")
+    recovered.write.parquet(f"{root}/recovered")
+    return spark.read.schema(recovered.schema).parquet(f"{root}/recovered")
+
+
+def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call history, written once for jobs that read it more than once."""
+    return stored(hist.call_history(tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir)), "call-history")
+
+
+def tower_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between towers from one record of a caller to its next, and the callers that made them."""
+    return hist.tower_movements(_stored_history(spark, data_dir))
+
+
+def up_to_date_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice usage per caller: the call history plus live calls that no delivery holds yet."""
+    return hist.up_to_date_billing(_stored_history(spark, data_dir), ev.accepted_events(_decoded(spark, data_dir)))
+
+
 def _without_newest(spark: SparkSession, data_dir: str) -> tuple[str | None, DataFrame, DataFrame]:
     """The newest delivery's path (None if there is none), all other lines, and its own lines."""
     raw = tables.raw_lines(spark, data_dir)

@@ -74,6 +74,8 @@ CASES = {
 CASES |= {
     "call_history": (landed.call_history, history.CALL_HISTORY_SQL),
     "monthly_statements": (landed.monthly_statements, history.MONTHLY_STATEMENTS_SQL),
+    "tower_movements": (landed.tower_movements, history.TOWER_MOVEMENTS_SQL),
+    "up_to_date_billing": (landed.up_to_date_billing, history.UP_TO_DATE_BILLING_SQL),
     "live_billing_reconciliation": (landed.live_billing_reconciliation, reconciliation.LIVE_BILLING_DIFFERENCES_SQL),
     "stream_clone_alerts": (landed.stream_clone_alerts, clone_alerts.CLONE_ALERTS_SQL),
 }
