@@ -1,14 +1,15 @@
 """WARC archives of web pages with an index of every record, and range reads of selected records.
 
-The index is made first: each record's archive, offset, length, URL and payload digest. The
-archives are then written by Spark's text sink, whose separator is the blank lines that end a
-WARC record. Readers pick records from the index and fetch them in byte order, neighbours
-together in one read.
+Every record is a gzip member of its own, as usual for ``.warc.gz`` files, so it can be read
+alone. The index is made first: each record's archive, offset, length, URL and payload digest.
+The archives are then written by Spark's text sink, whose separator is an empty gzip member.
+Readers pick records from the index and fetch them in byte order, neighbours together in one read.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -16,10 +17,10 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 from pyspark.sql.window import Window
 
-from cdrlens.llm.storage import stored
+from cdrlens.llm.storage import BATCH_BYTES, stored, text_batches
 from cdrlens.session import run_dir
 
 ARCHIVE_BYTES = 1 << 28
@@ -27,6 +28,7 @@ RANGE_BYTES = 8 << 20
 RANGE_GAP = 64 << 10
 TASK_BYTES = 2 * RANGE_BYTES
 RECORD_END = "\r\n\r\n"
+SEPARATOR = gzip.compress(b"", mtime=0)
 RECORD_NAME = "urn:x-page:"
 INDEX = ["archive", "offset", "length", "page_id", "url", "digest"]
 
@@ -36,8 +38,13 @@ def base32(digest: pa.Array) -> pa.Array:
     return pa.array([None if x is None else base64.b32encode(x).decode() for x in digest.to_pylist()], pa.string())
 
 
+@F.arrow_udf(BinaryType())
+def gzip_member(record: pa.Array) -> pa.Array:
+    return pa.array([gzip.compress(x.as_buffer(), 6, mtime=0) for x in record], pa.binary())
+
+
 def _record(captured: str) -> Column:
-    """One record without its end: a response with the page, or a revisit with the HTTP header alone."""
+    """One record: a response with the page, or a revisit with the HTTP header alone."""
     line = lambda name, *value: F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n"))
     name = lambda page: F.concat(F.lit(f"<{RECORD_NAME}"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
@@ -65,6 +72,7 @@ def _record(captured: str) -> Column:
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
         block,
+        F.lit(RECORD_END),
     )
 
 
@@ -77,28 +85,34 @@ def write_archives(pages: DataFrame, captured: str, min_revisit_bytes: int = 0)
     id are written as well, and refer to a page with an id if there is one.
     """
     spark = pages.sparkSession
+    text_batches(spark)
     payload = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     digested = payload.withColumn("sha1", F.unhex(F.sha1("payload")))
     large = F.octet_length("payload") >= min_revisit_bytes
     repeated = digested.where(large).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     firsts = stored(repeated.select("sha1", "first"), "warc-repeated-payloads")
     refers = F.when(large & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    size = digested.agg(F.sum(F.octet_length("payload").cast("long") + 600)).first()[0] or 0
-    archive = F.pmod(F.xxhash64("page_id", "url"), F.lit(size // ARCHIVE_BYTES + 1)).cast("int")
-    records = digested.join(firsts, "sha1", "left").select(
-        "page_id", "url", "payload", base32("sha1").alias("digest"), refers.alias("refers_to"), archive.alias("archive")
-    ).withColumn("record", _record(captured))
+    described = digested.join(firsts, "sha1", "left").select(
+        "page_id", "url", "payload", base32("sha1").alias("digest"), refers.alias("refers_to")
+    )
+    # Compressed once, so that the index and the archives agree on every length.
+    member = gzip_member(_record(captured).cast("binary")).alias("member")
+    records = stored(described.select("page_id", "url", "digest", member), "warc-records")
+    length = (F.octet_length("member") + len(SEPARATOR)).cast("long").alias("length")
+    size = records.agg(F.sum(length)).first()[0] or 0
+    archive = F.pmod(F.xxhash64("page_id", "url"), F.lit(size // ARCHIVE_BYTES + 1)).cast("int").alias("archive")
 
     # Rows that this order leaves tied have the same bytes.
     order = ["page_id", "url", "digest"]
-    length = (F.octet_length("record") + len(RECORD_END)).cast("long").alias("length")
     before = F.sum("length").over(Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    lengths = records.select("archive", length, "page_id", "url", "digest")
+    lengths = records.select(archive, length, *order)
     index = stored(lengths.withColumn("offset", F.coalesce(before, F.lit(0))).select(INDEX), "warc-index")
 
     folder = run_dir(spark, "warc")
-    placed = records.select("archive", "record", *order).repartition("archive").sortWithinPartitions("archive", *order)
-    placed.select("archive", "record").write.partitionBy("archive").option("lineSep", RECORD_END).text(folder)
+    placed = records.select(archive, "member", *order).repartition("archive").sortWithinPartitions("archive", *order)
+    # The sink writes a string's bytes as they are.
+    sink = placed.select("archive", F.col("member").cast("string")).write.partitionBy("archive")
+    sink.option("encoding", "ISO-8859-1").option("lineSep", SEPARATOR.decode("latin-1")).text(folder)
     return folder, index
 
 
@@ -161,10 +175,17 @@ def read_records(folder: str, selected: DataFrame, task_bytes: int = TASK_BYTES)
                 opened = archive
             first = spans[0][0]
             block = source.read_at(sum(spans[-1]) - first, first)
-            records = [parse_record(block[offset - first : offset - first + length]) for offset, length in spans]
-            for record in records:
-                if record["payload"] is not None and base64.b32encode(hashlib.sha1(record["payload"]).digest()).decode() != record["payload_digest"]:
+            records, waiting = [], 0
+            for offset, length in spans:
+                record = parse_record(gzip.decompress(block[offset - first : offset - first + length]))
+                payload = record["payload"]
+                if payload is not None and base64.b32encode(hashlib.sha1(payload).digest()).decode() != record["payload_digest"]:
                     raise ValueError(f"archive {archive}: the payload of page {record['page_id']} does not match its digest")
+                records.append(record)
+                waiting += len(payload or b"")
+                if waiting > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
+                    records, waiting = [], 0
             yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
     # The index is tiny, so the number of reading tasks follows from the size of the records.

@@ -1,5 +1,8 @@
 import base64
+import gzip
 import hashlib
+import re
+from pathlib import Path
 
 from cdrlens.llm import warc
 
@@ -48,5 +51,25 @@ def test_many_tasks_read_one_archive(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", str(i) * 3000) for i in range(200)], "page_id long, url string, html string")
     folder, index = warc.write_archives(pages, "2026-01-07T12:00:00Z")
     assert index.select("archive").distinct().count() == 1
-    readers = warc.read_records(folder, index, task_bytes=100_000).selectExpr("spark_partition_id() AS task").distinct().count()
+    readers = warc.read_records(folder, index, task_bytes=3_000).selectExpr("spark_partition_id() AS task").distinct().count()
     assert readers > 5
+
+
+def test_archives_are_plain_gzip_files(spark):
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>été {i}</p>") for i in range(20)], "page_id long, url string, html string")
+    folder, _ = warc.write_archives(pages, "2026-01-07T12:00:00Z")
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in Path(folder.removeprefix("file:")).glob("archive=*/part-*")).decode()
+    assert re.findall(r"<p>été (\d+)</p>\r\n\r\n(?=WARC/1.1|$)", text) == [str(i) for i in range(20)]
+
+
+def test_registered_query_returns_every_page_with_its_digest(spark, scratch):
+    rows = [(7, "u", "same"), (3, "v", "same"), (5, None, None), (9, "w", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    digest = lambda text: base64.b32encode(hashlib.sha1(text).digest()).decode()
+    found = warc.archived_pages(spark, scratch).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert sorted(map(tuple, found.collect())) == [
+        (3, 4, digest(b"same"), "response", None),
+        (5, 0, digest(b""), "response", None),
+        (7, 4, digest(b"same"), "revisit", 3),
+        (9, 0, digest(b""), "revisit", 5),
+    ]
