@@ -21,6 +21,7 @@ from cdrlens.operators import windows as win
 from cdrlens.operators import quality as q
 from cdrlens.operators import records as rec
 from cdrlens.operators import reports as rep
+from cdrlens.operators.influence import subscriber_influence as influence
 from cdrlens.operators.reconciliation import live_billing_differences
 from cdrlens.operators.records import NoInputError, NoRowsError
 from cdrlens.plans import archive
@@ -29,7 +30,7 @@ from cdrlens.plans import report_updates as upd
 from cdrlens.schema import RECORD_COLUMNS, WINDOW_SLIDE
 from cdrlens.session import run_dir, shared_dir, stored
 from cdrlens.sources import landing, reports, tables, topic, versions
-from cdrlens.streaming import clone_alerts, consumer
+from cdrlens.streaming import clone_alerts, consumer, tower_outages
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +307,11 @@ def tower_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.tower_movements(_stored_history(spark, data_dir))
 
 
+def subscriber_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers by their place in the call network, each landed call counted once."""
+    return influence(hist.call_history(tables.raw_lines(spark, data_dir), tables.landing_listing(spark, data_dir)))
+
+
 def up_to_date_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voice usage per caller: the call history plus live calls that no delivery holds yet."""
     return hist.up_to_date_billing(_stored_history(spark, data_dir), ev.accepted_events(_decoded(spark, data_dir)))
@@ -595,3 +601,11 @@ def stream_clone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = topic.read_message_files_stream(spark, _message_files(data_dir))
     consumer.run_until_caught_up({"clone_alerts": clone_alerts.start_clone_alerts(messages, root, available_now=True)})
     return clone_alerts.published_alerts(spark, root)
+
+
+def stream_tower_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each tower fell silent for over ten minutes, and when it came back."""
+    root = run_dir(spark, "tower_outages")
+    messages = topic.read_message_files_stream(spark, _message_files(data_dir))
+    consumer.run_until_caught_up({"tower_outages": tower_outages.start_tower_outages(messages, root, available_now=True)})
+    return tower_outages.published_changes(spark, root)

@@ -11,7 +11,7 @@ import pytest
 from cdrlens.operators import deliveries, events, history, quality, reconciliation, records, reports, windows
 from cdrlens.plans import batch_run, landed
 from cdrlens.sources import landing
-from cdrlens.streaming import clone_alerts
+from cdrlens.streaming import clone_alerts, tower_outages
 
 CASES = {
     "read_cdr_deliveries": (landed.read_cdr_deliveries, records.TYPED_RECORDS_SQL),
@@ -78,6 +78,7 @@ CASES |= {
     "up_to_date_billing": (landed.up_to_date_billing, history.UP_TO_DATE_BILLING_SQL),
     "live_billing_reconciliation": (landed.live_billing_reconciliation, reconciliation.LIVE_BILLING_DIFFERENCES_SQL),
     "stream_clone_alerts": (landed.stream_clone_alerts, clone_alerts.CLONE_ALERTS_SQL),
+    "stream_tower_outages": (landed.stream_tower_outages, tower_outages.TOWER_OUTAGES_SQL),
 }
 
 TABLES = ["cdr_raw", "landing_files", "cdr_messages"]
