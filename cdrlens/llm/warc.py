@@ -23,7 +23,8 @@ from pyspark.sql.window import Window
 from cdrlens.llm.storage import BATCH_BYTES, stored, text_batches
 from cdrlens.session import run_dir
 
-ARCHIVE_BYTES = 1 << 28
+# One task writes an archive, so it holds about what a task reads by default, compressed.
+ARCHIVE_BYTES = 1 << 26
 RANGE_BYTES = 8 << 20
 RANGE_GAP = 64 << 10
 TASK_BYTES = 2 * RANGE_BYTES
