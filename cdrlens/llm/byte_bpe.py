@@ -109,11 +109,9 @@ class Tokenizer:
     """Encodes and decodes with one vocabulary, in an in-memory database of its own."""
 
     def __init__(self, vocabulary: dict[bytes, int]):
-        self.vocabulary = vocabulary
-        self.spelled = {number: token for token, number in vocabulary.items()}
         self.pieces = regex.compile(PIECE_PATTERN)
         self.byte_tokens = np.array([vocabulary[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.known: dict[str, tuple[bytes, str, bytes]] = {}
+        self.known: dict[str, tuple[bytes, str]] = {}
         self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [
             (vocabulary[token[:i]] << 32 | vocabulary[token[i:]], merged)
@@ -130,45 +128,41 @@ class Tokenizer:
         self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.database.unregister("given")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, decode their ids, and remember the ids as 4-byte and as decimal numbers, and the bytes."""
-        raw = [piece.encode() for piece in pieces]
+    def _learn(self, pieces: tuple[str, ...], raw: tuple[bytes, ...], query: str) -> None:
+        """Encode new pieces, given as text and as bytes, and remember their ids as 4-byte and as decimal numbers."""
         ends = np.cumsum([0, *map(len, raw)]).astype(np.int32)
         tokens = pa.array(self.byte_tokens[np.frombuffer(b"".join(raw), dtype=np.uint8)])
         self.database.register("start", pa.table({"piece": np.arange(len(raw)), "tokens": pa.ListArray.from_arrays(ends, tokens)}))
-        query = ENCODE_LONG if len(raw[0]) > LONG_PIECE else ENCODE
         found, numbers = self.database.sql(query).to_arrow_table().combine_chunks().columns
         found = found.combine_chunks()
         ends = 4 * np.cumsum([0, *found.value_lengths().to_pylist()])
         packed = _slices(found.flatten().to_numpy().astype(np.int32), ends)
-        self.known |= zip(pieces, zip(packed, numbers.to_pylist(), self.decode(found)))
+        self.known.update(zip(pieces, zip(packed, numbers.to_pylist())))
 
-    def _encode_group(self, texts: list[str]) -> list[list[tuple[bytes, str, bytes]]]:
-        """What is known of each piece of each text."""
+    def _encode_group(self, texts: list[str]) -> list[list[tuple[bytes, str]]]:
+        """The ids of each piece of each text."""
         cut = [self.pieces.findall(text) for text in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known = {}
-        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
-        whole = {piece: token for piece in new if (token := self.vocabulary.get(piece.encode())) is not None}
-        self.known |= {piece: (np.int32(token).tobytes(), str(token), self.spelled[token]) for piece, token in whole.items()}
-        is_long = lambda piece: len(piece.encode()) > LONG_PIECE
-        for long in (False, True):
-            if pieces := [piece for piece in new if piece not in whole and is_long(piece) == long]:
-                self._learn(pieces)
+        new = list(set().union(*cut) - self.known.keys())
+        raw = [piece.encode() for piece in new]
+        for long, query in ((False, ENCODE), (True, ENCODE_LONG)):
+            if part := [both for both in zip(new, raw) if (len(both[1]) > LONG_PIECE) == long]:
+                self._learn(*zip(*part), query)
         return [list(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The token ids of each whole text, without special tokens."""
         encoded = (pieces for group in groups(texts) for pieces in self._encode_group(group))
-        return [np.frombuffer(b"".join([ids for ids, _, _ in pieces]), dtype=np.int32) for pieces in encoded]
+        return [np.frombuffer(b"".join([ids for ids, _ in pieces]), dtype=np.int32) for pieces in encoded]
 
     def round_trip(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str, np.ndarray]]:
         """Encode each text and decode its ids: the number of ids, their digest, that of the decoded bytes, and the ids."""
         for group in groups(texts):
-            for pieces in self._encode_group(group):
-                ids = np.frombuffer(b"".join([packed for packed, _, _ in pieces]), dtype=np.int32)
-                numbers = ",".join([decimals for _, decimals, _ in pieces])
-                decoded = b"".join([part for _, _, part in pieces])
+            encoded = self._encode_group(group)
+            rows = [np.frombuffer(b"".join([packed for packed, _ in pieces]), dtype=np.int32) for pieces in encoded]
+            for pieces, ids, decoded in zip(encoded, rows, self.decode(_lists(rows))):
+                numbers = ",".join([decimals for _, decimals in pieces])
                 yield len(ids), hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids
 
     def decode(self, rows: pa.ListArray) -> list[bytes]:

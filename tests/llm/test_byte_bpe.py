@@ -60,3 +60,23 @@ def test_groups_and_forgotten_pieces_do_not_change_results(vocabulary, public, m
     found = tokenizer.encode(texts)
     assert [row.tolist() for row in found] == [public.encode_ordinary(t) for t in texts]
     assert [row.decode() for row in tokenizer.decode(pa.array(found, pa.list_(pa.int32())))] == texts
+
+
+def test_registered_query_returns_digests_of_ids_and_decoded_bytes(spark, scratch, public):
+    texts = {5: "It's  日本 ½\n", 2: None, 9: "", 7: "x" * 300 + " end"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    ids = {doc: public.encode_ordinary(text or "") for doc, text in texts.items()}
+    rows = byte_bpe.document_tokens(spark, scratch).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256").collect()
+    assert sorted(map(tuple, rows)) == sorted(
+        (doc, len(ids[doc]), digest(",".join(map(str, ids[doc])).encode()), digest((text or "").encode())) for doc, text in texts.items()
+    )
+
+
+def test_the_round_trip_decodes_the_ids_of_whole_texts(vocabulary, monkeypatch):
+    tokenizer = byte_bpe.Tokenizer(vocabulary)
+    seen = []
+    decode = tokenizer.decode
+    monkeypatch.setattr(tokenizer, "decode", lambda rows: seen.extend(rows.to_pylist()) or decode(rows))
+    found = [ids.tolist() for *_, ids in tokenizer.round_trip(["one two three", "", "four five"])]
+    assert seen == found and len(found[0]) > 2
