@@ -135,13 +135,17 @@ def append_to_parquet(
 def preview(
     decoded: DataFrame, rows: int = PREVIEW_ROWS, every: str = PREVIEW_TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
-    """Show a few decoded events on the console, untruncated, every ``every``.
+    """Print a few decoded events, untruncated, every ``every``.
 
-    The console sink keeps no checkpoint; a restart starts from the source's default.
+    Only the printed events are sent to the driver; Spark's console sink would send every event.
+    The preview keeps no checkpoint; a restart starts from the source's default.
     """
-    events = decoded.select(*EVENT_FIELDS, TIME)
-    writer = events.writeStream.outputMode("append").format("console")
-    writer = writer.option("truncate", "false").option("numRows", str(rows))
+
+    def show(events: DataFrame, batch: int) -> None:
+        print(f"Batch: {batch}")
+        events.show(rows, truncate=False)
+
+    writer = decoded.select(*EVENT_FIELDS, TIME).writeStream.outputMode("append").foreachBatch(show)
     return _trigger(writer, every, available_now).start()
 
 

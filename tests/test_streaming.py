@@ -106,3 +106,15 @@ def test_first_failure_stops_the_other_queries(spark):
     with pytest.raises(Exception):
         consumer.await_all(spark, {"healthy": healthy, "failing": failing})
     assert not healthy.isActive and not failing.isActive
+
+
+def test_preview_collects_only_the_events_it_prints(spark, scratch, capsys):
+    folder = os.path.join(scratch, "messages")
+    rows = [_message(i, f"10:00:{i:02}") for i in range(40)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(folder)
+    messages = topic.read_message_files_stream(spark, folder, schema=MESSAGE_SCHEMA)
+    query = consumer.preview(ev.decode_messages(messages), rows=3, available_now=True)
+    consumer.run_until_caught_up({"preview": query})
+    # The rows that a sink took to the driver; -1 if it took none by itself.
+    assert query.lastProgress.sink.numOutputRows <= 3
+    assert capsys.readouterr().out.count("+94700000002") == 3
