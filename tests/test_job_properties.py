@@ -75,3 +75,10 @@ def test_preview_rows_are_decoded_events(spark, folder):
     preview = landed.stream_event_preview(spark, folder)
     assert preview.count() == min(5, tables.topic_messages(spark, folder).count())
     assert preview.join(landed.decode_events(spark, folder), ["kafka_partition", "kafka_offset"]).count() == preview.count()
+
+
+def test_preview_prints_a_few_events(spark, folder, capsys):
+    landed.stream_event_preview(spark, folder)
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    # One line is the header.
+    assert len(printed) == 1 + min(5, tables.topic_messages(spark, folder).count())
