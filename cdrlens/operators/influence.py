@@ -19,17 +19,23 @@ STEPS_PER_JOB = 4
 
 
 def _passed_on(weights: DataFrame, links: DataFrame) -> DataFrame:
-    """One step: everybody's weight is 1 and what its callers pass on."""
-    received = links.join(weights, "phone_num").groupBy("to").agg(F.sum(F.col("share") * F.col("weight")).alias("received"))
-    return received.select(F.col("to").alias("phone_num"), (1 + FOLLOW * F.col("received")).alias("weight"))
+    """One step: everybody's weight is 1 and what its callers pass on. ``before`` is the earlier weight, if there was one."""
+    linked = links.join(weights.select("phone_num", "weight"), "phone_num")
+    received = linked.groupBy(F.col("to").alias("phone_num")).agg(
+        F.sum(F.col("share") * F.col("weight")).alias("received"),
+        F.max(F.when(F.col("phone_num") == F.col("to"), F.col("weight"))).alias("before"),
+    )
+    return received.select("phone_num", (1 + FOLLOW * F.col("received")).alias("weight"), "before")
 
 
 def subscriber_influence(history: DataFrame) -> DataFrame:
     """Per subscriber in a voice call with somebody else: calls made and received, and influence.
 
     Influences sum to 1. Jumps reach all subscribers alike, so influence is in proportion to the weights
-    w = 1 + FOLLOW * (what callers pass on). If no weight changes by more than m from one job to the next,
-    each is within m of the solution in relation to its size, as all later changes sum to less than m * w.
+    w = 1 + FOLLOW * (what callers pass on). Those who call nobody pass nothing on, so the callers' weights
+    are found first, from the calls among callers; one more step over all calls gives everybody's. If no
+    weight changes by more than m in a step, each is within m of the solution in relation to its size, as
+    all later changes sum to less than m * w.
     """
     calls = history.where((F.col("call_type") == VOICE) & (F.col("caller_num") != F.col("receiver_num")))
     pairs = stored(calls.groupBy("caller_num", "receiver_num").agg(F.count("*").alias("n")), "call-pairs")
@@ -38,24 +44,26 @@ def subscriber_influence(history: DataFrame) -> DataFrame:
     totals = made.unionByName(got).groupBy("phone_num")
     subscribers = stored(totals.agg(F.sum("made").alias("calls_made"), F.sum("received").alias("calls_received")), "subscribers")
 
-    shares = pairs.withColumnRenamed("caller_num", "phone_num").join(subscribers, "phone_num")
+    callers = stored(subscribers.where("calls_made > 0").select("phone_num", "calls_made"), "callers")
+    shares = pairs.withColumnRenamed("caller_num", "phone_num").join(callers, "phone_num")
     links = shares.select("phone_num", F.col("receiver_num").alias("to"), (F.col("n") / F.col("calls_made")).alias("share"))
     # A link to oneself that passes nothing keeps those in the table whom nobody calls.
-    own = subscribers.select("phone_num", F.col("phone_num").alias("to"), F.lit(0.0).alias("share"))
-    links = stored(links.unionByName(own), "call-links")
+    own = callers.select("phone_num", F.col("phone_num").alias("to"), F.lit(0.0).alias("share"))
+    among = links.join(callers.select(F.col("phone_num").alias("to")), "to", "left_semi")
+    among = stored(among.unionByName(own), "caller-links")
 
-    # All start from the weight that would be right if everybody were called alike.
-    calling = subscribers.agg(F.avg((F.col("calls_made") > 0).cast("int"))).first()[0] or 0.0
-    weights = subscribers.select("phone_num", F.lit(1 / (1 - FOLLOW * calling)).alias("weight"))
+    # All start from the weight that would be right if all callers were called alike.
+    calling = among.agg(F.sum("share") / F.sum((F.col("phone_num") == F.col("to")).cast("int"))).first()[0] or 0.0
+    weights = callers.select("phone_num", F.lit(1 / (1 - FOLLOW * calling)).alias("weight"))
     change = 1.0
     while change > TOLERANCE:
-        new = weights
         for _ in range(STEPS_PER_JOB):
-            new = _passed_on(new, links)
-        new = stored(new, "subscriber-weights")
-        moved = F.max(F.abs(F.col("weight") - F.col("before")))
-        change = new.join(weights.withColumnRenamed("weight", "before"), "phone_num").agg(moved).first()[0] or 0.0
-        weights = new
-    total = weights.agg(F.sum("weight")).first()[0]
-    influence = (F.col("weight") / F.lit(total)).alias("influence")
-    return subscribers.join(weights, "phone_num").select("phone_num", "calls_made", "calls_received", influence)
+            weights = _passed_on(weights, among)
+        weights = stored(weights, "caller-weights")
+        change = weights.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
+
+    received = _passed_on(weights, links).select("phone_num", "weight")
+    found = subscribers.join(received, "phone_num", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    found = stored(found, "subscriber-weights")
+    total = found.agg(F.sum("weight")).first()[0]
+    return found.select("phone_num", "calls_made", "calls_received", (F.col("weight") / F.lit(total)).alias("influence"))

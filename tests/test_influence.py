@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from cdrlens.operators import influence
 from cdrlens.operators.influence import subscriber_influence
 from cdrlens.plans import landed
 
@@ -46,6 +47,21 @@ def test_influence_solves_the_equations(spark, name):
     compare(subscriber_influence(history).collect(), [call for call in calls if call[0] != call[1]])
 
 
+def test_only_callers_take_part_in_the_repeated_steps(spark, monkeypatch):
+    sizes, stored = {}, influence.stored
+
+    def counted(table, name):
+        result = stored(table, name)
+        sizes[name] = result.count()
+        return result
+
+    monkeypatch.setattr(influence, "stored", counted)
+    calls = [("VOICE", "a", f"s{i}") for i in range(20)] + [("VOICE", "b", "a"), ("VOICE", "a", "b")]
+    subscriber_influence(spark.createDataFrame(calls, "call_type string, caller_num string, receiver_num string")).collect()
+    assert sizes["subscribers"] == 22
+    assert sizes.get("caller-weights") == 2
+
+
 def test_no_calls_give_no_rows(spark):
     history = spark.createDataFrame([], "call_type string, caller_num string, receiver_num string")
     assert subscriber_influence(history).collect() == []
