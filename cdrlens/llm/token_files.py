@@ -18,21 +18,27 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from cdrlens.llm.storage import Remembered, once_per_worker, stored, strings, text_batches
+from cdrlens.llm.storage import Remembered, once_per_worker, stored, text_batches
 from cdrlens.session import run_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# The letters before U+0300, which no normalizing joins. The capital I with a dot is left out: it becomes two characters.
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-įı-ʯ"
+
 BLOCK_BYTES = 1 << 20
 READ_BYTES = 16 << 20
 
@@ -76,10 +82,12 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        # The same vocabulary for words that need no normalizing and no cuts: only their bytes are mapped.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.words = Remembered(self._encode)
-        self.plain = Remembered(self._encode_plain)
+        self.plain = Remembered(self._encode_plain, limit=1_000_000)
         self.others = Remembered(self._encode_others)
 
     def _encode_others(self, words: list[str]) -> list[bytes]:
@@ -87,27 +95,34 @@ class WordEncoder:
         return [array("I", word.ids).tobytes() for word in found]
 
     def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
-        """Words of ASCII letters, many at a time."""
+        """Words of small Latin letters, many at a time."""
         for i in range(0, len(words), 500):
-            ids = np.array(self.tokenizer.encode(" ".join(words[i : i + 500]), add_special_tokens=False).ids, dtype="<u4")
+            (found,) = self.letters.encode_batch_fast([" ".join(words[i : i + 500])], add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4")
             packed, ends = ids.tobytes(), 4 * np.flatnonzero(self.ends_word[ids]) + 4
             start = 0
             for end in ends.tolist():
                 yield packed[start:end]
                 start = end
 
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
-        letters = [word.rstrip(".,;:!?") for word in words]
-        is_plain = [word.isascii() and word.isalpha() for word in letters]
-        plain = [word.lower() if is_word else "" for word, is_word in zip(letters, is_plain)]
-        others = [word[len(part) :] if is_word else word for word, part, is_word in zip(words, letters, is_plain)]
-        (first,), (second,) = self.plain.look_up([[word for word in plain if word]]), self.others.look_up([others])
-        found = iter(first)
-        return ((next(found) if is_word else b"") + rest for is_word, rest in zip(is_plain, second))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, as 4 bytes each; a null text is an empty one."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        distinct = words.values.dictionary_encode()
+        word = distinct.dictionary
+        is_plain = pc.match_substring_regex(word, f"^[{LATIN}]+[[:punct:]]*$")
+        marks = pc.replace_substring_regex(word, f"^[{LATIN}]+", "", max_replacements=1)
+        letters = pc.utf8_lower(pc.if_else(is_plain, pc.utf8_rtrim(word, punctuation), pa.scalar(None, word.type)))
+        parts = _each(letters, self.plain), _each(pc.if_else(is_plain, marks, word), self.others)
+        ids = pc.binary_join_element_wise(*parts, b"", null_handling="replace").take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
 
-    def encode(self, texts: Iterator[str]) -> Iterator[bytes]:
-        """Each text's ids, as 4 bytes each."""
-        return map(b"".join, self.words.look_up([text.replace("\n", " ").split(" ") for text in texts]))
+def _each(words: pa.Array, remembered: Remembered) -> pa.Array:
+    """The remembered result of every word; null for a null."""
+    distinct = words.dictionary_encode()
+    (found,) = remembered.look_up([distinct.dictionary.to_numpy(zero_copy_only=False).tolist()])
+    return pa.array(found, pa.binary()).take(distinct.indices)
 
 
 def encoded_texts(documents: DataFrame, key: str, text: str, vocabulary_path: str, end_id: int | None = END_ID) -> DataFrame:
@@ -125,7 +140,7 @@ def encoded_texts(documents: DataFrame, key: str, text: str, vocabulary_path: st
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = once_per_worker(vocabulary.value, WordEncoder)
-        return pa.array([ids + end for ids in encoder.encode(strings(texts))], pa.binary())
+        return pc.binary_join_element_wise(encoder.encode(texts), end, b"")
 
     return documents.select(F.col(f"`{key}`").cast("long").alias("key"), encoded.asNondeterministic()(f"`{text}`").alias("ids"))
 

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,6 +45,24 @@ def test_files_hold_the_tokens_of_every_text_in_order(spark, vocabulary):
     assert [(r["key"], r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in found] == expected
 
 
+def test_words_of_any_letters_have_the_ids_of_the_tokenizer(vocabulary):
+    # Made up for the test: every character up to U+02FF among letters and marks.
+    texts = [f"ab{c} {c}ab. A{c}B's {c}{c}## {c}\u0301" for c in map(chr, range(1, 0x300))] + [None, "", "K Å ΟΔΟΣ"]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    with open(vocabulary, encoding="utf-8") as file:
+        found = token_files.WordEncoder(file.read()).encode(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found.to_pylist()] == expected
+
+
+def test_a_word_is_encoded_once_for_all_its_cases_and_marks(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    encoder.encode(pa.array(["Été été, the", "ÉTÉ### THE*** the"]))
+    assert set(encoder.plain.known) == {"été", "the"}
+    assert set(encoder.others.known) == {"", ",", "###", "***"}
+
+
 def test_an_empty_table_gives_no_documents(spark, vocabulary):
     table = spark.createDataFrame([], "doc_id long, text string")
     files = token_files.write_token_files(token_files.encoded_texts(table, "doc_id", "text", vocabulary))
