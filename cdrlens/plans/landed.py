archive_deliveries: compare the archive with the landed lines once

Symptom: archive_deliveries compared every landed line with the archive twice: once to fail on an incomplete file, and again when its result was read.
Evidence: for 2.0 million landed lines it read 20.1 million rows, shuffled 747 MB and took 706 CPU seconds a GB; the stage that shuffles all lines of both tables ran twice.
Fix: the comparison, one row for each file, is stored before it is checked; the check and later reads use the stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 589 s, shuffle 7.64 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.25 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3976 -> 2412 s, shuffle 45.86 -> 22.93 GB, spill 0.29 -> 0.00 GB, read 22.53 -> 13.53 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 991 -> 585 s, shuffle 7.67 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.25 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -353,7 +353,9 @@ def archive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "archive")
     raw = tables.raw_lines(spark, data_dir)
     archived = versions.read_table(spark, root, archive.archive_deliveries(spark, root, raw), "lines")
-    return archive.require_complete(archive.compare_archive(raw, tables.landing_listing(spark, data_dir), archived))
+    comparison = archive.compare_archive(raw, tables.landing_listing(spark, data_dir), archived)
+    # Stored, one row for each file: neither the check nor a later read compares all lines again.
+    return archive.require_complete(stored(comparison, "archive-comparison"))
 
 
 def live_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,18 @@ def test_every_landed_file_is_archived(spark, data_root, folder):
     landed_lines = {r[0]: r[1] for r in landed.tables.raw_lines(spark, path).groupBy("delivery").count().collect()}
     files = {r[0] for r in landed.tables.landing_listing(spark, path).collect() if (r[0] or "").endswith(".csv")} | set(landed_lines)
     assert found == {name: (landed_lines.get(name, 0), landed_lines.get(name, 0), True) for name in files}
+
+
+@pytest.mark.parametrize("landed_copies", [0, 1, 2])
+def test_lines_are_compared_once(spark, scratch, landed_copies):
+    lines = raw_frame(spark, BOUNDARY_ROWS, "raw/cdr_1.csv")
+    raw = lines.limit(0)
+    for _ in range(landed_copies):
+        raw = raw.unionByName(lines)
+    raw.write.parquet(f"{scratch}/cdr_raw.parquet")
+    listing_frame(spark, {"raw/cdr_1.csv": FULL_HEADER, "raw/cdr_2.csv": None, "raw/x.log": None}).write.parquet(f"{scratch}/landing_files.parquet")
+    result = landed.archive_deliveries(spark, scratch)
+    count = landed_copies * len(BOUNDARY_ROWS)
+    assert {tuple(r) for r in result.collect()} == {("raw/cdr_1.csv", count, count, True), ("raw/cdr_2.csv", 0, 0, True)}
+    # Reading the result opens neither the landed lines nor the archive.
+    assert result.inputFiles() and all("/archive-comparison/" in file for file in result.inputFiles())
