@@ -74,13 +74,11 @@ def _delivery_of(file_col: F.Column) -> F.Column:
 
 
 def _text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of the given files, stored with their file, split start and a position that
-    grows with line order inside each split."""
+    """Lines of the given files, stored with their file (as Spark names it), split start and a
+    position that grows with line order inside each split."""
     use_utc(spark)
-    # Spark gives file names URL-encoded, but for the plus sign.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     scan = spark.read.text(paths).select(
-        file.alias("file"),
+        F.col("_metadata.file_path").alias("encoded_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("text"),
@@ -91,18 +89,21 @@ def _text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def _split_table(scan: DataFrame) -> DataFrame:
     """One row per input split: where its lines start, how many data lines of its
     delivery come before it, and (for a split that starts a file) the header line."""
-    stats = scan.groupBy("file", "block").agg(
+    stats = scan.groupBy("encoded_file", "block").agg(
         F.min("pos").alias("first_pos"),
         F.count(F.lit(1)).alias("n"),
         F.min_by("text", "pos").alias("first_text"),
     )
-    # The delivery of a file is derived once per split, not once per line.
-    stats = stats.withColumn("delivery", _delivery_of(F.col("file")))
+    # File and delivery names are derived once per split, not once per line.
+    # Spark gives file names URL-encoded, but for the plus sign.
+    file = F.url_decode(F.replace("encoded_file", F.lit("+"), F.lit("%2B")))
+    stats = stats.withColumn("file", file).withColumn("delivery", _delivery_of(F.col("file")))
     heads = F.when(F.col("block") == 0, F.lit(1)).otherwise(F.lit(0))
     before = Window.partitionBy("delivery").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     table = stats.select(
         "delivery",
         "file",
+        "encoded_file",
         "block",
         "first_pos",
         heads.cast("int").alias("has_header"),
@@ -129,8 +130,9 @@ def _numbered(
     if per_file is not None:
         attached = per_file(headers)
         extra = [c for c in attached.columns if c != "file"]
-        side = side.join(attached, "file", "left")
-    joined = scan.join(side, ["file", "block"])
+        # Stored, so that its real size is known: a small table is broadcast, and no line is shuffled for the join.
+        side = stored(side.join(attached, "file", "left"), "landing-columns")
+    joined = scan.join(side, ["encoded_file", "block"])
     index = F.col("pos") - F.col("first_pos")
     is_header = (F.col("has_header") == 1) & (index == 0)
     line_no = F.when(is_header, F.lit(0)).otherwise(F.col("data_before") + index - F.col("has_header") + 1)

@@ -57,6 +57,27 @@ def test_line_numbers_across_many_splits(spark, scratch, broadcast):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_lines_get_their_columns_without_a_shuffle(spark, scratch):
+    folder = os.path.join(scratch, "raw +1")
+    cells = ["+94700000001", None, "VOICE", "90", "2026-01-07 10:00:00", "TOWER_001", "3"]
+    lines = [",".join([f"id{i * 7919 % 100003}", *[cell or "" for cell in cells]]) for i in range(20000)]
+    # The second delivery holds a line twice and a blank one, the third no line.
+    deliveries = {"cdr_1.csv": lines, "cdr_2.csv": [lines[0], "", lines[0]], "cdr_3.csv": []}
+    for name, own in deliveries.items():
+        _write(folder, name, "\n".join([FULL_HEADER, *own]) + "\n")
+    # The lines are too large to broadcast, the few facts about their files are not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    try:
+        raw = landing.read_landing(spark, folder)
+        rows = [(r.delivery.rsplit("/", 1)[-1], *r[1:]) for r in raw.collect()]
+        plan = raw._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expected = [(name, i, line.split(",")[0], *cells) for name, own in deliveries.items() for i, line in enumerate(own, 1) if line]
+    assert sorted(rows, key=lambda r: r[:2]) == expected
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_no_input(spark, scratch):
     with pytest.raises(NoInputError):
         landing.read_landing(spark, os.path.join(scratch, "empty"))
