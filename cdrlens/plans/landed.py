replay_deliveries_as_events: write the messages once, to the topic

Symptom: replay_deliveries_as_events wrote all messages to a folder of their own, read them back to publish them, and read them again for its result.
Evidence: for 2.0 million records it read 6.0 million rows in three scans and used 0.38 GB of disk; two of its three large stages only copied messages.
Fix: the messages are published as they are encoded, with delivery and line number kept after the topic's own columns, and the result is read from the topic's files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.64 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1500 -> 1357 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.69 -> 15.79 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 343 -> 338 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.63 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -393,11 +393,9 @@ def replay_deliveries_as_events(spark: SparkSession, data_dir: str) -> DataFrame
     the topic) and returned with the record they came from.
     """
     messages = ev.encode_events(_typed(spark, data_dir))
-    folder = run_dir(spark, "replayed_events")
-    messages.write.parquet(f"{folder}/by_record")
-    written = spark.read.parquet(f"{folder}/by_record")
-    topic.publish_event_files(written, f"{folder}/topic")
-    return written
+    folder = f"{run_dir(spark, 'replayed_events')}/topic"
+    topic.publish_event_files(messages, folder, keep=["delivery", "line_no"])
+    return spark.read.schema(messages.schema).parquet(folder)
 
 
 def sliding_billing_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ classpath to use the Kafka forms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +106,12 @@ def publish_events(messages: DataFrame, brokers: str, topic: str = TOPIC) -> Non
     )
 
 
-def publish_event_files(messages: DataFrame, path: str, topic: str = TOPIC) -> None:
+def publish_event_files(messages: DataFrame, path: str, topic: str = TOPIC, keep: Sequence[str] = ()) -> None:
     """Append ``key``/``value`` messages to a message folder that the file stream reads.
 
     The partition comes from the key, as a broker would pick it. Offsets are unique
-    and start after the greatest offset already in the folder.
+    and start after the greatest offset already in the folder. Columns named in ``keep``
+    are stored after the topic's own, such as the record a message came from.
     """
     spark = messages.sparkSession
     found = _message_table(spark, path)
@@ -121,5 +124,6 @@ def publish_event_files(messages: DataFrame, path: str, topic: str = TOPIC) -> N
         F.pmod(F.hash("key"), F.lit(10)).cast("int").alias("kafka_partition"),
         (F.monotonically_increasing_id() + F.lit(start)).alias("kafka_offset"),
         F.current_timestamp().alias("broker_time"),
+        *keep,
     )
     stamped.write.mode("append").parquet(path)

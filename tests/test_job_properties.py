@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from cdrlens.operators import events as ev
 from cdrlens.operators import quality as q
 from cdrlens.operators import windows as win
+from cdrlens.operators.records import typed_records
 from cdrlens.plans import landed
 from cdrlens.sources import tables
+from conftest import BOUNDARY_ROWS, raw_frame
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -62,6 +64,26 @@ def test_replayed_events_decode_to_the_records(spark, folder):
     assert ev.rejected_events(decoded).where(F.col("reason") == "malformed").count() == 0
 
 
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_replayed_events_are_written_once(spark, scratch, copies):
+    # The last row is made up: a tower without a name, and cells that are no numbers or times.
+    lines = raw_frame(spark, [*BOUNDARY_ROWS, ("f", None, None, None, "x", "never", "", " ")])
+    raw = lines.limit(0)
+    for _ in range(copies):
+        raw = raw.unionByName(lines)
+    raw.write.parquet(f"{scratch}/cdr_raw.parquet")
+    messages = landed.replay_deliveries_as_events(spark, scratch)
+    expected = ev.encode_events(typed_records(raw))
+    assert messages.dtypes == expected.dtypes
+    assert sorted(map(repr, messages.collect())) == sorted(map(repr, expected.collect()))
+    # What is returned is read from the topic's own files, which hold nothing but these messages.
+    files = messages.inputFiles()
+    assert files and all("/topic/" in file for file in files)
+    published = spark.read.parquet(*files)
+    assert published.select("kafka_offset").distinct().count() == published.count() == copies * lines.count()
+    assert ev.decode_events(published).where("event_timestamp IS NULL").count() == copies
+
+
 def test_consumer_output_matches_single_batch_replay(spark, folder):
     counts = {r.output: r.rows for r in landed.stream_cdr_reports(spark, folder).collect()}
     decoded = ev.decode_messages(tables.topic_messages(spark, folder)).withColumn("batch_id", F.lit(0))
